@@ -36,7 +36,9 @@ def stage_store(df: DataFrame) -> DataFrame:
 
 
 def stage_transactions(df: DataFrame) -> DataFrame:
-    return df.select(*TRANSACTION_FILE.names)
+    """The sale columns unchanged, with the arrival file when the source has one."""
+    extra = ["source_file"] if "source_file" in df.columns else []
+    return df.select(*TRANSACTION_FILE.names, *extra)
 
 
 def join_product(

@@ -239,3 +239,210 @@ SELECT txn_date, revenue, prev_revenue, pct_change FROM d
 WHERE location = 'Eastholm, NY' AND year(txn_date) = 2024 AND month(txn_date) = 3
 """
 )
+
+
+# -- quality and fact-shaping jobs ----------------------------------------------
+
+def _landed(table: str, id_col: str, payload: list[str]) -> str:
+    fields = ", ".join(f"'{c}': {c}" for c in payload)
+    order = ", ".join(f"{c} NULLS FIRST" for c in ["source_file", *payload])
+    picks = ", ".join(f"f.{c} AS {c}" for c in payload)
+    return f"""
+    SELECT {id_col}, ts AS timestamp, {picks}
+    FROM (
+        SELECT {id_col}, ts, first({{{fields}}} ORDER BY {order}) AS f
+        FROM (SELECT *, {ts('timestamp')} AS ts FROM {table} WHERE {id_col} IS NOT NULL) r
+        GROUP BY {id_col}, ts
+    ) g"""
+
+
+LANDED_MOVEMENTS = _landed(
+    "inventories", "inventory_id", ["product_id", "quantity_change", "store_id"]
+)
+LANDED_SALES = _landed(
+    "txns", "transaction_id", ["product_id", "quantity", "unit_price", "store_id"]
+)
+
+DUPLICATE_DIMENSION_KEYS_SQL = """
+SELECT 'products' AS table_name, product_id AS key_value, count(*) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM products q WHERE q.product_id = p.product_id))
+           AS versions
+FROM products p GROUP BY product_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'stores', store_id, count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM stores q WHERE q.store_id = s.store_id))
+FROM stores s GROUP BY store_id HAVING count(*) >= 2
+"""
+
+ORPHAN_FACTS_SQL = f"""
+WITH landed AS ({LANDED_SALES}),
+flags AS (
+    SELECT transaction_id, timestamp, product_id, store_id,
+           product_id IS NULL OR product_id NOT IN (SELECT product_id FROM products) AS no_p,
+           store_id IS NULL OR store_id NOT IN (SELECT store_id FROM stores) AS no_s
+    FROM landed
+)
+SELECT transaction_id, timestamp, product_id, store_id,
+       CASE WHEN no_p AND no_s THEN 'both' WHEN no_p THEN 'product' ELSE 'store' END AS reason
+FROM flags WHERE no_p OR no_s
+"""
+
+REUSED_TRANSACTION_IDS_SQL = f"""
+WITH t AS (
+    SELECT DISTINCT transaction_id, {ts('timestamp')} AS ts FROM txns
+    WHERE transaction_id IS NOT NULL
+)
+SELECT transaction_id, count(*) AS times, min(ts) AS first_time, max(ts) AS last_time
+FROM t WHERE ts IS NOT NULL GROUP BY transaction_id HAVING count(*) >= 2
+"""
+
+STOCK_NET_CHANGE_SQL = f"""
+WITH m AS ({LANDED_MOVEMENTS})
+SELECT store_id, product_id, CAST(coalesce(sum(quantity_change), 0) AS BIGINT) AS net_change,
+       count(*) AS movements
+FROM m WHERE store_id IS NOT NULL AND product_id IS NOT NULL
+GROUP BY store_id, product_id
+"""
+
+SALES_STOCK_RECONCILIATION_SQL = f"""
+WITH s AS ({LANDED_SALES}), m AS ({LANDED_MOVEMENTS}),
+sold AS (
+    SELECT store_id, product_id, CAST(timestamp AS DATE) AS event_date,
+           CAST(coalesce(sum(quantity), 0) AS BIGINT) AS sold
+    FROM s GROUP BY ALL
+),
+moved AS (
+    SELECT store_id, product_id, CAST(timestamp AS DATE) AS event_date,
+           CAST(-coalesce(sum(quantity_change), 0) AS BIGINT) AS moved
+    FROM m GROUP BY ALL
+)
+SELECT coalesce(a.store_id, b.store_id) AS store_id, coalesce(a.product_id, b.product_id) AS product_id,
+       coalesce(a.event_date, b.event_date) AS event_date,
+       coalesce(a.sold, 0) AS sold, coalesce(b.moved, 0) AS moved
+FROM sold a FULL OUTER JOIN moved b
+  ON a.store_id = b.store_id AND a.product_id = b.product_id AND a.event_date = b.event_date
+WHERE coalesce(a.store_id, b.store_id) IS NOT NULL
+  AND coalesce(a.product_id, b.product_id) IS NOT NULL
+  AND coalesce(a.event_date, b.event_date) IS NOT NULL
+  AND coalesce(a.sold, 0) <> coalesce(b.moved, 0)
+"""
+
+DROP_NULL_IDS_SQL = "SELECT * FROM txns WHERE transaction_id IS NOT NULL"
+
+DROP_FUTURE_EVENTS_SQL = f"""
+SELECT * FROM txns
+WHERE {ts('timestamp')} IS NULL
+   OR {ts('timestamp')} <= TIMESTAMP '2024-03-15 00:00:00' - INTERVAL 1 DAY
+"""
+
+INVENTORY_FROM_SALES_SQL = """
+SELECT CASE WHEN starts_with(transaction_id, 'T') THEN 'IN' || substr(transaction_id, 2) END
+           AS inventory_id,
+       product_id, timestamp, -quantity AS quantity_change, store_id
+FROM txns
+"""
+
+
+def _attr(key: str) -> str:
+    return f"decode(list_extract(attributes['{key}'], 1))"
+
+
+def _lenient_int(text: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({text}, '-?[0-9]+([.][0-9]+)?') "
+        f"THEN TRY_CAST(regexp_extract({text}, '^(-?[0-9]+)', 1) AS INTEGER) END"
+    )
+
+
+DECODE_TRANSACTIONS_SQL = f"""
+SELECT message_seq, {_attr('transaction_id')} AS transaction_id,
+       {_attr('product_id')} AS product_id,
+       {ts(_attr('event_timestamp'))} AS timestamp,
+       {_lenient_int(_attr('quantity'))} AS quantity,
+       {_lenient_int(_attr('unit_price'))} AS unit_price,
+       {_attr('store_id')} AS store_id
+FROM topic_messages WHERE topic = 'transactions'
+"""
+
+DECODE_INVENTORIES_SQL = f"""
+SELECT message_seq, {_attr('inventory_id')} AS inventory_id,
+       {_attr('product_id')} AS product_id,
+       {ts(_attr('event_timestamp'))} AS timestamp,
+       {_lenient_int(_attr('quantity_change'))} AS quantity_change,
+       {_attr('store_id')} AS store_id
+FROM topic_messages WHERE topic = 'inventories'
+"""
+
+# -- stored tables ----------------------------------------------------------------
+
+BUILD_SALES_MODELS_SQL = STAR_JOIN_SQL
+REFRESH_SALES_VIEW_SQL = STAR_JOIN_SQL
+
+LOAD_DIMENSIONS_SQL = """
+SELECT 'products' AS table_name, count(*) AS row_count FROM products
+UNION ALL SELECT 'stores', count(*) FROM stores
+"""
+
+SINK_NDJSON_SQL = "SELECT product_id, name, category, base_price, supplier_id FROM products"
+
+SINK_DAY_PARTITIONED_SQL = f"""
+WITH l AS ({LANDED_SALES})
+SELECT transaction_id, product_id, timestamp, quantity, unit_price, store_id,
+       CAST(timestamp AS DATE) AS event_date
+FROM l
+"""
+
+REPROCESS_DAY_PARTITION_SQL = (
+    "SELECT * FROM (" + SINK_DAY_PARTITIONED_SQL + ") d WHERE event_date = DATE '2024-02-10'"
+)
+
+
+def _json_kind_ok(field: str, kind: str) -> str:
+    t = f"json_type(line, '$.{field}')"
+    if kind == "string":
+        return f"({t} IS NULL OR {t} IN ('NULL', 'VARCHAR'))"
+    v = f"TRY_CAST(json_extract(line, '$.{field}') AS BIGINT)"
+    return (
+        f"({t} IS NULL OR {t} = 'NULL' OR ({t} IN ('BIGINT', 'UBIGINT') "
+        f"AND {v} BETWEEN -2147483648 AND 2147483647))"
+    )
+
+
+_TXN_FIELDS = [
+    ("transaction_id", "string"), ("product_id", "string"), ("timestamp", "string"),
+    ("quantity", "int"), ("unit_price", "int"), ("store_id", "string"),
+]
+_INV_FIELDS = [
+    ("inventory_id", "string"), ("product_id", "string"), ("timestamp", "string"),
+    ("quantity_change", "int"), ("store_id", "string"),
+]
+
+
+def _line_checks(fields: list[tuple[str, str]], id_col: str) -> str:
+    kinds = " AND ".join(_json_kind_ok(f, k) for f, k in fields)
+    time_text = "json_extract_string(line, '$.timestamp')"
+    return f"""CASE
+        WHEN NOT obj THEN 'not_json'
+        WHEN NOT ({kinds}) THEN 'bad_type'
+        WHEN json_extract_string(line, '$.{id_col}') IS NULL THEN 'missing_id'
+        WHEN {ts(time_text)} IS NULL THEN 'bad_time'
+    END"""
+
+
+QUARANTINE_BAD_LINES_SQL = f"""
+WITH l AS (
+    SELECT *, coalesce(json_valid(line) AND trim(line) <> ''
+                       AND json_type(CASE WHEN json_valid(line) THEN line END) = 'OBJECT', false)
+                  AS obj
+    FROM feed_lines
+),
+r AS (
+    SELECT source_file, line_no, feed,
+           CASE WHEN NOT obj THEN 'not_json'
+                WHEN feed = 'transactions' THEN {_line_checks(_TXN_FIELDS, 'transaction_id')}
+                ELSE {_line_checks(_INV_FIELDS, 'inventory_id')} END AS reason
+    FROM (SELECT * REPLACE (CASE WHEN obj THEN line ELSE '{{}}' END AS line) FROM l) x
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
