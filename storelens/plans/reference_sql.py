@@ -408,11 +408,11 @@ def _json_kind_ok(field: str, kind: str) -> str:
     )
 
 
-_TXN_FIELDS = [
+TXN_JSON_FIELDS = [
     ("transaction_id", "string"), ("product_id", "string"), ("timestamp", "string"),
     ("quantity", "int"), ("unit_price", "int"), ("store_id", "string"),
 ]
-_INV_FIELDS = [
+INV_JSON_FIELDS = [
     ("inventory_id", "string"), ("product_id", "string"), ("timestamp", "string"),
     ("quantity_change", "int"), ("store_id", "string"),
 ]
@@ -439,10 +439,11 @@ WITH l AS (
 r AS (
     SELECT source_file, line_no, feed,
            CASE WHEN NOT obj THEN 'not_json'
-                WHEN feed = 'transactions' THEN {_line_checks(_TXN_FIELDS, 'transaction_id')}
-                ELSE {_line_checks(_INV_FIELDS, 'inventory_id')} END AS reason
+                WHEN feed = 'transactions' THEN {_line_checks(TXN_JSON_FIELDS, 'transaction_id')}
+                ELSE {_line_checks(INV_JSON_FIELDS, 'inventory_id')} END AS reason
     FROM (SELECT * REPLACE (CASE WHEN obj THEN line ELSE '{{}}' END AS line) FROM l) x
 )
 SELECT * FROM r WHERE reason IS NOT NULL
 """
 
+

@@ -62,6 +62,12 @@ def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        if set(v) == {"key", "value"} and isinstance(v["key"], list):
+            v = dict(zip(v["key"], v["value"]))
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_norm(_py(x)) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -86,6 +92,8 @@ def _py(v):
 
     if v is None:
         return None
+    if isinstance(v, (dict, list, tuple)) or type(v).__name__ == "ndarray":
+        return v
     try:
         if pd.isna(v):
             return None
