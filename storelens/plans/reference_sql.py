@@ -447,3 +447,24 @@ SELECT * FROM r WHERE reason IS NOT NULL
 """
 
 
+
+
+# -- generation cursor -------------------------------------------------------------
+
+GEN_RESUME_SQL = f"""
+WITH t AS (
+    SELECT max(CASE WHEN regexp_full_match(transaction_id, 'T[0-9]+')
+                    THEN TRY_CAST(substr(transaction_id, 2) AS BIGINT) END) AS n,
+           max({ts('timestamp')}) AS last
+    FROM txns
+),
+i AS (
+    SELECT max(CASE WHEN regexp_full_match(inventory_id, 'IN[0-9]+')
+                    THEN TRY_CAST(substr(inventory_id, 3) AS BIGINT) END) AS n
+    FROM inventories
+)
+SELECT CAST(coalesce(t.n + 1, c.transaction_id) AS BIGINT) AS transaction_id,
+       CAST(coalesce(i.n + 1, c.inventory_id) AS BIGINT) AS inventory_id,
+       coalesce(strftime(t.last, '%Y-%m-%d %H:%M:%S'), c.last_update) AS last_update
+FROM t, i, gen_cursor c
+"""
