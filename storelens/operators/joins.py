@@ -9,16 +9,32 @@ from pyspark.sql import functions as F
 # are a few hundred bytes, so this keeps a broadcast well under 1 GiB.
 BROADCAST_MAX_ROWS = 1_000_000
 
+# A side whose planned size (the optimizer's estimate from file sizes and
+# statistics) is at most this many bytes is broadcast without running a job.
+BROADCAST_PLANNED_BYTES = 32 * 1024 * 1024
+
+
+def planned_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate for ``df`` in bytes, if it has one."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
 
 def small_side(df: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast when it is provably small.
 
-    The check reads at most ``max_rows + 1`` rows. A larger side, or
-    ``max_rows=None``, is left to a shuffle join (sort-merge, with adaptive
-    execution splitting skewed partitions).
+    First the planned size is checked, which runs nothing; when the estimate
+    is missing or large, at most ``max_rows + 1`` rows are counted. A larger
+    side, or ``max_rows=None``, is left to a shuffle join (sort-merge, with
+    adaptive execution splitting skewed partitions).
     """
     if max_rows is None:
         return df
+    estimate = planned_bytes(df)
+    if estimate is not None and estimate <= BROADCAST_PLANNED_BYTES:
+        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
