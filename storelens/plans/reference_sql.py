@@ -468,3 +468,17 @@ SELECT CAST(coalesce(t.n + 1, c.transaction_id) AS BIGINT) AS transaction_id,
        coalesce(strftime(t.last, '%Y-%m-%d %H:%M:%S'), c.last_update) AS last_update
 FROM t, i, gen_cursor c
 """
+
+PERIOD_ROW_COUNT_SQL = (
+    "WITH q AS (" + REPORT_QUANTITY_CHANGE_SQL + "), t AS (" + REPORT_TOP_CATEGORIES_SQL
+    + "), r AS (" + REPORT_REVENUE_TREND_SQL + """)
+SELECT 'quantity_change' AS panel, count(*) AS row_count FROM q
+UNION ALL SELECT 'top_categories', count(*) FROM t
+UNION ALL SELECT 'revenue_trend', count(*) FROM r
+"""
+)
+
+SORT_MONTHS_SQL = (
+    SALES_CTE
+    + "SELECT DISTINCT month_name, month FROM enriched WHERE month_name IS NOT NULL"
+)

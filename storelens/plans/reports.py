@@ -9,7 +9,9 @@ Default parameters are the dashboard's opening view.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from storelens.functions import columns as C
 from storelens.operators import model, reports
 from storelens.operators.landing import landed
 from storelens.session import use_utc
@@ -116,3 +118,28 @@ def report_top_categories(
     spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
 ) -> DataFrame:
     return reports.report_top_categories(enriched(spark, tables_dir), year, month)
+
+
+def period_row_count(
+    spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
+) -> DataFrame:
+    """Rows of each period-filtered panel for one month; 0 tells the dashboard a period is empty."""
+    e = enriched(spark, tables_dir)
+    panels = {
+        "quantity_change": reports.report_quantity_change(e, year, month),
+        "top_categories": reports.report_top_categories(e, year, month),
+        "revenue_trend": reports.report_revenue_trend(e, year, month, DEFAULT_LOCATION),
+    }
+    out = None
+    for name, df in panels.items():
+        counted = reports.period_row_count(df).select(F.lit(name).alias("panel"), "row_count")
+        out = counted if out is None else out.unionByName(counted)
+    return out
+
+
+def sort_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month names present in the sales, in calendar order."""
+    names = enriched(spark, tables_dir).where(F.col("month_name").isNotNull())
+    return reports.sort_months(names.select("month_name").distinct()).select(
+        "month_name", C.month_number("month_name").alias("month")
+    )

@@ -39,6 +39,7 @@ from storelens.operators.landing import (
     unit_watermarks,
 )
 from storelens.schemas import Fact
+from storelens.session import checkpoint_root
 from storelens.sources import storage
 
 STATE = "_state"
@@ -91,34 +92,38 @@ def land_batch(batch: DataFrame, batch_id: int, table: LandingTable) -> None:
     fact, unit = table.fact, table.unit
     cols = [*fact.landed_columns, unit, *table.arrival]
     extra = [c for c in table.keep_late if c not in cols]
-    rows = (
-        drop_null_ids(batch, fact)
-        .select(
-            *[parse_event_time(c).alias(c) if c == "timestamp" else F.col(c) for c in cols],
-            *extra,
-        )
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    rows = drop_null_ids(batch, fact).select(
+        *[parse_event_time(c).alias(c) if c == "timestamp" else F.col(c) for c in cols],
+        *extra,
+    )
+    # The batch's per-unit maxima are small; materialize them once for the
+    # cutoffs and for the state the next batches read.
+    checkpoint_root(spark)
+    mine = unit_maxima(rows, unit).checkpoint(eager=True)
+    maxima = mine
+    prior = _earlier(spark, f"{table.path}/{STATE}", batch_id)
+    if prior is not None:
+        maxima = maxima.unionByName(prior.select(unit, "unit_max"))
+    marked = mark_late(rows, unit_watermarks(maxima, unit, table.delay_seconds), unit)
+    kept = dedup_by_key(
+        marked.where(~F.col("is_late")).select(*fact.landed_columns, *table.arrival),
+        fact,
+        table.arrival,
+    ).select(*fact.landed_columns)
+    # the surviving rows feed the day list, the range sample and the write,
+    # so they are computed once
+    kept = kept.withColumn("event_date", F.to_date("timestamp")).persist(
+        StorageLevel.MEMORY_AND_DISK
     )
     try:
-        maxima = unit_maxima(rows, unit)
-        prior = _earlier(spark, f"{table.path}/{STATE}", batch_id)
-        if prior is not None:
-            maxima = maxima.unionByName(prior.select(unit, "unit_max"))
-        marked = mark_late(rows, unit_watermarks(maxima, unit, table.delay_seconds), unit)
-        late = marked.where(F.col("is_late")).select(
-            *fact.landed_columns, *table.keep_late, "watermark"
-        )
-        kept = dedup_by_key(
-            marked.where(~F.col("is_late")).select(*fact.landed_columns, *table.arrival),
-            fact,
-            table.arrival,
-        ).select(*fact.landed_columns)
-        new = _not_landed_before(spark, kept, table, batch_id)
-        _write(new.withColumn("event_date", F.to_date("timestamp")), table.path, batch_id, True)
-        _write(late, f"{table.path}/{LATE}", batch_id, False)
-        _write(unit_maxima(rows, unit), f"{table.path}/{STATE}", batch_id, False)
+        _write(_not_landed_before(spark, kept, table, batch_id), table.path, batch_id, True)
     finally:
-        rows.unpersist()
+        kept.unpersist()
+    late = marked.where(F.col("is_late")).select(
+        *fact.landed_columns, *table.keep_late, "watermark"
+    )
+    _write(late, f"{table.path}/{LATE}", batch_id, False)
+    _write(mine, f"{table.path}/{STATE}", batch_id, False)
 
 
 def _not_landed_before(
@@ -128,7 +133,7 @@ def _not_landed_before(
     earlier = _earlier(spark, table.path, batch_id)
     if earlier is None:
         return kept
-    days = [r[0] for r in kept.select(F.to_date("timestamp")).distinct().collect()]
+    days = [r[0] for r in kept.select("event_date").distinct().collect()]
     wanted = F.col("event_date").isin([d for d in days if d is not None])
     if None in days:
         wanted = wanted | F.col("event_date").isNull()

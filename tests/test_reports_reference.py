@@ -26,6 +26,8 @@ CASES = [
     ("filter_domains", ref.FILTER_DOMAINS_SQL),
     ("report_quantity_change", ref.REPORT_QUANTITY_CHANGE_SQL),
     ("report_revenue_trend", ref.REPORT_REVENUE_TREND_SQL),
+    ("period_row_count", ref.PERIOD_ROW_COUNT_SQL),
+    ("sort_months", ref.SORT_MONTHS_SQL),
 ]
 
 
