@@ -204,17 +204,18 @@ def report_revenue_trend(enriched: DataFrame, year: int, month: int, location: s
 
 
 def report_top_categories(enriched: DataFrame, year: int, month: int) -> DataFrame:
-    """Category means of one month ranked within location, with the month's maximum."""
+    """Category means of one month ranked within location, with the month's maximum.
+
+    After the month filter the rows are one per location and category, so
+    one window over the month carries both the scale and the positions.
+    """
     month_rows = filter_month(category_avg_revenue(enriched), year, month)
-    scale = month_rows.groupBy("year", "month").agg(F.max("revenue").alias("max_revenue"))
-    w = Window.partitionBy("year", "month").orderBy(
+    period = Window.partitionBy("year", "month")
+    ranked = period.orderBy(
         F.col("location").asc(), F.col("revenue").desc_nulls_last(), F.col("category").asc()
     )
-    # ``scale`` holds at most one row (the chosen month), so broadcasting it is safe.
-    return (
-        month_rows.join(F.broadcast(scale), ["year", "month"], "inner")
-        .select(
-            "location", "category", "revenue", "max_revenue",
-            F.row_number().over(w).cast("int").alias("position"),
-        )
+    return month_rows.select(
+        "location", "category", "revenue",
+        F.max("revenue").over(period).alias("max_revenue"),
+        F.row_number().over(ranked).cast("int").alias("position"),
     )

@@ -22,13 +22,37 @@ DEFAULT_MONTH = 3
 DEFAULT_LOCATION = "Eastholm, NY"
 
 
-def sources(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def sources(
+    spark: SparkSession, tables_dir: str, since: str | None = None, until: str | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sales, products and stores; sales optionally limited to ``[since, until)``.
+
+    The bounds compare the raw time text. Readable times are exactly
+    ``yyyy-MM-dd HH:mm:ss``, whose text order is time order, so the range is
+    exact for every report that needs only those times, and it reaches the
+    Parquet scan as a pushed filter (row groups outside it are skipped).
+    """
     use_utc(spark)
-    return tuple(read_table(spark, tables_dir, n) for n in ("txns", "products", "stores"))
+    txns, products, stores = (
+        read_table(spark, tables_dir, n) for n in ("txns", "products", "stores")
+    )
+    if since is not None:
+        txns = txns.where(F.col("timestamp") >= since)
+    if until is not None:
+        txns = txns.where(F.col("timestamp") < until)
+    return txns, products, stores
+
 
+def month_bounds(year: int, month: int) -> tuple[str, str]:
+    """Text bounds ``[first second of the month, first second of the next)``."""
+    nxt = (year + 1, 1) if month == 12 else (year, month + 1)
+    return f"{year:04d}-{month:02d}-01 00:00:00", f"{nxt[0]:04d}-{nxt[1]:02d}-01 00:00:00"
 
-def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model.enriched_sales(*sources(spark, tables_dir))
+
+def enriched(
+    spark: SparkSession, tables_dir: str, since: str | None = None, until: str | None = None
+) -> DataFrame:
+    return model.enriched_sales(*sources(spark, tables_dir, since, until))
 
 
 def join_product(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +91,8 @@ def category_avg_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def month_location_revenue(
     spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR
 ) -> DataFrame:
-    return reports.month_location_revenue(enriched(spark, tables_dir), year)
+    e = enriched(spark, tables_dir, f"{year:04d}-01-01 00:00:00", f"{year + 1:04d}-01-01 00:00:00")
+    return reports.month_location_revenue(e, year)
 
 
 def state_avg_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +106,7 @@ def state_revenue_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 def period_max_revenue(
     spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
 ) -> DataFrame:
-    means = reports.category_avg_revenue(enriched(spark, tables_dir))
+    means = reports.category_avg_revenue(enriched(spark, tables_dir, *month_bounds(year, month)))
     return reports.period_max_revenue(means, year, month)
 
 
@@ -100,8 +125,12 @@ def sort_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_quantity_change(
     spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
 ) -> DataFrame:
-    """Flagship: units at each location in a month with the change and its label."""
-    return reports.report_quantity_change(enriched(spark, tables_dir), year, month)
+    """Flagship: units at each location in a month with the change and its label.
+
+    Only sales up to the end of the month are read: the change looks back.
+    """
+    e = enriched(spark, tables_dir, until=month_bounds(year, month)[1])
+    return reports.report_quantity_change(e, year, month)
 
 
 def report_revenue_trend(
@@ -111,13 +140,15 @@ def report_revenue_trend(
     month: int = DEFAULT_MONTH,
     location: str = DEFAULT_LOCATION,
 ) -> DataFrame:
-    return reports.report_revenue_trend(enriched(spark, tables_dir), year, month, location)
+    e = enriched(spark, tables_dir, until=month_bounds(year, month)[1])
+    return reports.report_revenue_trend(e, year, month, location)
 
 
 def report_top_categories(
     spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
 ) -> DataFrame:
-    return reports.report_top_categories(enriched(spark, tables_dir), year, month)
+    e = enriched(spark, tables_dir, *month_bounds(year, month))
+    return reports.report_top_categories(e, year, month)
 
 
 def period_row_count(
