@@ -273,3 +273,21 @@ def test_replayed_batch_adds_nothing(spark, tmp_path):
     once = sorted(map(tuple, stream_landing.landed_rows(spark, table).collect()))
     stream_landing.land_batch(batch, 0, table)
     assert sorted(map(tuple, stream_landing.landed_rows(spark, table).collect())) == once
+
+
+def test_native_watermark_dedup_in_one_batch(spark, tmp_path):
+    from storelens.streaming.dedup import watermarked_dedup
+
+    src = str(tmp_path / "src")
+    rows = [r for wave in WAVES for r in wave]
+    _wave_rows(spark, rows, 0).write.parquet(src)
+    stream = topic.fact_file_stream(spark, src, TRANSACTIONS)
+    q = (
+        watermarked_dedup(stream).writeStream.format("parquet")
+        .option("path", str(tmp_path / "out"))
+        .option("checkpointLocation", str(tmp_path / "ck"))
+        .trigger(availableNow=True).start()
+    )
+    stream_landing.await_all([q])
+    # everything arrives in one batch, so nothing is late: nine distinct rows
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 9
