@@ -482,3 +482,96 @@ SORT_MONTHS_SQL = (
     SALES_CTE
     + "SELECT DISTINCT month_name, month FROM enriched WHERE month_name IS NOT NULL"
 )
+
+
+# -- envelopes, strict loads and message checks -------------------------------------
+
+def _encode_sql(table: str, fields: list[tuple[str, str]]) -> str:
+    """Envelope of every row: key, event time, map text and attributes."""
+    texts = []
+    for name, kind in fields:
+        if name == "timestamp":
+            texts.append(f"strftime({ts('timestamp')}, '%Y-%m-%d %H:%M:%S') AS t_{name}")
+        elif kind == "int":
+            texts.append(f"CAST({name} AS VARCHAR) AS t_{name}")
+        else:
+            texts.append(f"{name} AS t_{name}")
+    body = " || ', ' || ".join(f"'{n} -> ' || coalesce(t_{n}, 'null')" for n, _ in fields)
+    attrs = ", ".join(
+        f"'{'event_timestamp' if n == 'timestamp' else n}': [encode(t_{n})]" for n, _ in fields
+    )
+    id_col = fields[0][0]
+    return f"""
+WITH t AS (SELECT {ts('timestamp')} AS ts, {', '.join(texts)} FROM {table})
+SELECT ts AS event_timestamp, encode(t_{id_col}) AS key,
+       encode('{{' || {body} || '}}') AS data,
+       MAP {{{attrs}}} AS attributes
+FROM t
+"""
+
+
+ENCODE_TRANSACTIONS_SQL = _encode_sql("txns", TXN_JSON_FIELDS)
+ENCODE_INVENTORIES_SQL = _encode_sql("inventories", INV_JSON_FIELDS)
+
+
+def _json_value(field: str, kind: str) -> str:
+    t = f"json_type(line, '$.{field}')"
+    if kind == "string":
+        return f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string(line, '$.{field}') END"
+    return (
+        f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') "
+        f"THEN TRY_CAST(json_extract(line, '$.{field}') AS INTEGER) END"
+    )
+
+
+SCAN_NDJSON_TYPED_SQL = f"""
+WITH l AS (
+    SELECT source_file, line_no, line,
+           coalesce(json_valid(line)
+                    AND json_type(CASE WHEN json_valid(line) THEN line END) = 'OBJECT', false) AS obj
+    FROM feed_lines
+    WHERE feed = 'transactions' AND NOT regexp_full_match(line, '\\s*')
+),
+c AS (
+    SELECT source_file, line_no, obj, CASE WHEN obj THEN line ELSE '{{}}' END AS line FROM l
+),
+g AS (
+    SELECT *, obj AND {' AND '.join(_json_kind_ok(f, k) for f, k in TXN_JSON_FIELDS)} AS good FROM c
+),
+bad_files AS (SELECT DISTINCT source_file FROM g WHERE NOT good)
+SELECT source_file, line_no,
+       {', '.join(f"{_json_value(f, k)} AS {f}" for f, k in TXN_JSON_FIELDS)}
+FROM g WHERE source_file NOT IN (SELECT source_file FROM bad_files)
+"""
+
+
+def _message_reason(id_col: str, fields: list[tuple[str, str]]) -> str:
+    idv = f"attributes['{id_col}']"
+    missing_field = " OR ".join(
+        f"attributes['{'event_timestamp' if n == 'timestamp' else n}'] IS NULL "
+        f"OR len(attributes['{'event_timestamp' if n == 'timestamp' else n}']) = 0"
+        for n, _ in fields if n != id_col
+    )
+    bad_number = " OR ".join(
+        f"coalesce(NOT regexp_full_match(decode(attributes['{n}'][1]), '-?[0-9]+([.][0-9]+)?'), false)"
+        for n, k in fields if k == "int"
+    )
+    time_text = "decode(attributes['event_timestamp'][1])"
+    return f"""CASE
+        WHEN {idv} IS NULL OR len({idv}) = 0 OR {idv}[1] IS NULL THEN 'missing_id'
+        WHEN {missing_field} THEN 'missing_field'
+        WHEN {bad_number} THEN 'bad_number'
+        WHEN {time_text} IS NOT NULL AND {ts(time_text)} IS NULL THEN 'bad_time'
+    END"""
+
+
+QUARANTINE_BAD_MESSAGES_SQL = f"""
+WITH r AS (
+    SELECT message_seq, topic,
+           CASE WHEN topic = 'transactions' THEN {_message_reason('transaction_id', TXN_JSON_FIELDS)}
+                WHEN topic = 'inventories' THEN {_message_reason('inventory_id', INV_JSON_FIELDS)}
+           END AS reason
+    FROM topic_messages
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""

@@ -20,6 +20,10 @@ CASES = [
     (quality.decode_transactions, ref.DECODE_TRANSACTIONS_SQL),
     (quality.decode_inventories, ref.DECODE_INVENTORIES_SQL),
     (quality.quarantine_bad_lines, ref.QUARANTINE_BAD_LINES_SQL),
+    (quality.quarantine_bad_messages, ref.QUARANTINE_BAD_MESSAGES_SQL),
+    (quality.encode_transactions, ref.ENCODE_TRANSACTIONS_SQL),
+    (quality.encode_inventories, ref.ENCODE_INVENTORIES_SQL),
+    (models.scan_ndjson_typed, ref.SCAN_NDJSON_TYPED_SQL),
     (models.load_dimensions, ref.LOAD_DIMENSIONS_SQL),
     (models.sink_ndjson, ref.SINK_NDJSON_SQL),
     (models.sink_day_partitioned, ref.SINK_DAY_PARTITIONED_SQL),
