@@ -29,9 +29,13 @@ def with_position(
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A row id breaks ties, so even a block of equal keys holding a large
+    # share of the rows is split across tasks by the range partitioner.
+    keyed = [*order, F.col("_tie")]
     tagged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(n, *keyed)
+        .sortWithinPartitions(*keyed)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
@@ -46,5 +50,5 @@ def with_position(
     return (
         tagged.join(F.broadcast(offsets), "_pid")
         .withColumn(name, F.col("_offset") + index + F.lit(1))
-        .drop("_pid", "_mid", "_offset")
+        .drop("_pid", "_mid", "_offset", "_tie")
     )

@@ -291,3 +291,31 @@ def test_native_watermark_dedup_in_one_batch(spark, tmp_path):
     stream_landing.await_all([q])
     # everything arrives in one batch, so nothing is late: nine distinct rows
     assert spark.read.parquet(str(tmp_path / "out")).count() == 9
+
+
+def test_ties_spread_over_tasks_and_keep_positions_whole(spark):
+    from storelens.operators.ordering import with_position
+
+    # a third of the rows share one key
+    rows = [(0,)] * 3000 + [(i,) for i in range(1, 6001)]
+    df = spark.createDataFrame(rows, "k int")
+    out = with_position(df, [F.col("k").asc()], partitions=6)
+    got = out.collect()
+    assert sorted(r.position for r in got) == list(range(1, 9001))
+    assert all(r.k == 0 for r in got if r.position <= 3000)
+    per_task = out.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in per_task) < 3000
+
+
+def test_results_hold_with_ansi_off(spark, sf0001):
+    from storelens.plans import quality
+    from storelens.plans import reports as jobs
+
+    names = [jobs.report_quantity_change, quality.decode_transactions, quality.quarantine_bad_lines]
+    with_ansi = [sorted(map(str, job(spark, sf0001).collect())) for job in names]
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        without = [sorted(map(str, job(spark, sf0001).collect())) for job in names]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert with_ansi == without
