@@ -319,3 +319,28 @@ def test_results_hold_with_ansi_off(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
     assert with_ansi == without
+
+
+def test_view_refresh_stream_equals_a_full_build(spark, tmp_path, sf0001):
+    from storelens.streaming.view_refresh import start_view_refresh
+    from storelens.sources import views
+    from storelens.tables import read_table
+
+    txns = read_table(spark, sf0001, "txns")
+    products, stores = read_table(spark, sf0001, "products"), read_table(spark, sf0001, "stores")
+    folder = C.arrival_folder("source_file")
+    src, view = str(tmp_path / "src"), str(tmp_path / "view")
+    table = stream_landing.LandingTable(TRANSACTIONS, str(tmp_path / "landed"), str(tmp_path / "ck"))
+    for wave in (folder <= "transactions/2024-02-14/23", folder > "transactions/2024-02-14/23"):
+        txns.where(wave).write.mode("append").parquet(src)
+        stream = stream_landing.file_arrival(topic.fact_file_stream(spark, src, TRANSACTIONS))
+        stream_landing.await_all([stream_landing.start_landing(stream, table)])
+        q = start_view_refresh(
+            spark, table.path, view, products, stores, str(tmp_path / "view-ck")
+        )
+        stream_landing.await_all([q])
+    got = views.read_view(spark, view, model.SALES_COLUMNS)
+    landed = stream_landing.landed_rows(spark, table).drop("event_date")
+    full = model.star_join(landed, products, stores)
+    assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+    assert len(views.current_manifest(spark, view)["segments"]) == 2
