@@ -78,12 +78,17 @@ def bind_checkpoint(spark: SparkSession, table: LandingTable) -> None:
         )
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not storage.exists(spark, path) or not any(
-        n.startswith("batch_id=") for n in storage.list_names(spark, path)
-    ):
+def _latest_state(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The unit maxima as of the last batch before ``batch_id`` (one small folder)."""
+    ids = [
+        int(n.split("=", 1)[1])
+        for n in storage.list_names(spark, path)
+        if n.startswith("batch_id=")
+    ]
+    earlier = [i for i in ids if i < batch_id]
+    if not earlier:
         return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+    return spark.read.parquet(f"{path}/batch_id={max(earlier)}")
 
 
 def land_batch(batch: DataFrame, batch_id: int, table: LandingTable) -> None:
@@ -99,12 +104,13 @@ def land_batch(batch: DataFrame, batch_id: int, table: LandingTable) -> None:
     # The batch's per-unit maxima are small; materialize them once for the
     # cutoffs and for the state the next batches read.
     checkpoint_root(spark)
-    mine = unit_maxima(rows, unit).checkpoint(eager=True)
-    maxima = mine
-    prior = _earlier(spark, f"{table.path}/{STATE}", batch_id)
+    maxima = unit_maxima(rows, unit)
+    prior = _latest_state(spark, f"{table.path}/{STATE}", batch_id)
     if prior is not None:
         maxima = maxima.unionByName(prior.select(unit, "unit_max"))
-    marked = mark_late(rows, unit_watermarks(maxima, unit, table.delay_seconds), unit)
+    # cumulative: one row per unit seen so far, so a batch reads one snapshot
+    state = maxima.groupBy(unit).agg(F.max("unit_max").alias("unit_max")).checkpoint(eager=True)
+    marked = mark_late(rows, unit_watermarks(state, unit, table.delay_seconds), unit)
     kept = dedup_by_key(
         marked.where(~F.col("is_late")).select(*fact.landed_columns, *table.arrival),
         fact,
@@ -123,22 +129,29 @@ def land_batch(batch: DataFrame, batch_id: int, table: LandingTable) -> None:
         *fact.landed_columns, *table.keep_late, "watermark"
     )
     _write(late, f"{table.path}/{LATE}", batch_id, False)
-    _write(mine, f"{table.path}/{STATE}", batch_id, False)
+    _write(state, f"{table.path}/{STATE}", batch_id, False)
 
 
 def _not_landed_before(
     spark: SparkSession, kept: DataFrame, table: LandingTable, batch_id: int
 ) -> DataFrame:
-    """Drop rows whose key an earlier batch landed (only their days are read)."""
-    earlier = _earlier(spark, table.path, batch_id)
-    if earlier is None:
-        return kept
+    """Drop rows whose key an earlier batch landed; only the batch's day folders are read."""
     days = [r[0] for r in kept.select("event_date").distinct().collect()]
-    wanted = F.col("event_date").isin([d for d in days if d is not None])
-    if None in days:
-        wanted = wanted | F.col("event_date").isNull()
+    folders = []
+    for d in days:
+        name = "__HIVE_DEFAULT_PARTITION__" if d is None else d.isoformat()
+        folder = f"{table.path}/event_date={name}"
+        if storage.exists(spark, folder):
+            folders.append(folder)
+    if not folders:
+        return kept
+    earlier = (
+        spark.read.option("basePath", table.path)
+        .parquet(*folders)
+        .where(F.col("batch_id") < batch_id)
+    )
     idc = table.fact.id_col
-    seen = earlier.where(wanted).select(idc, "timestamp")
+    seen = earlier.select(idc, "timestamp")
     cond = (kept[idc] == seen[idc]) & kept["timestamp"].eqNullSafe(seen["timestamp"])
     return kept.join(seen, cond, "left_anti")
 
