@@ -39,13 +39,18 @@ def _quote(name: str) -> str:
     return name if name.isidentifier() else f'["{name}"]'
 
 
-def field_ok(v: Column, name: str, dtype: T.DataType) -> Column:
-    """True when a field is absent, null, or of its declared kind."""
+def field_ok(v: Column, name: str, dtype: T.DataType, int_range: bool = True) -> Column:
+    """True when a field is absent, null, or of its declared kind.
+
+    With ``int_range``, an INT field must also fit the INT range.
+    """
     kind = field_kind(v, name)
     if isinstance(dtype, T.StringType):
         good = kind == "STRING"
     elif isinstance(dtype, T.IntegerType):
-        good = kind.isin(*INTEGER_KINDS) & field_value(v, name, dtype).isNotNull()
+        good = kind.isin(*INTEGER_KINDS)
+        if int_range:
+            good = good & field_value(v, name, dtype).isNotNull()
     else:
         raise TypeError(f"unsupported field type {dtype}")
     return kind.isNull() | (kind == "VOID") | good
@@ -72,11 +77,11 @@ def typed_fields(v: Column, line: Column, schema: T.StructType) -> list[Column]:
     return [F.when(obj, field_value(v, f.name, f.dataType)).alias(f.name) for f in schema.fields]
 
 
-def first_bad_field_kind(v: Column, schema: T.StructType) -> Column:
+def first_bad_field_kind(v: Column, schema: T.StructType, int_range: bool = True) -> Column:
     """True when some declared field holds a value of another kind."""
     bad = F.lit(False)
     for f in schema.fields:
-        bad = bad | ~field_ok(v, f.name, f.dataType)
+        bad = bad | ~field_ok(v, f.name, f.dataType, int_range)
     return bad
 
 

@@ -117,7 +117,8 @@ def line_problem(feed_lines: DataFrame) -> DataFrame:
     for name, fact in reversed(list(FACTS.items())):
         schema = fact.file_schema
         not_json = J.is_blank(line) | ~J.is_object(v, line)
-        bad_type = J.first_bad_field_kind(v, schema)
+        # any JSON integer is of the INT kind here, in range or not
+        bad_type = J.first_bad_field_kind(v, schema, int_range=False)
         missing_id = J.field_value(v, fact.id_col, schema[fact.id_col].dataType).isNull()
         time_text = J.field_value(v, "timestamp", schema["timestamp"].dataType)
         bad_time = time_text.isNull() | C.parse_event_time(time_text).isNull()

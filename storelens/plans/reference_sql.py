@@ -397,10 +397,12 @@ REPROCESS_DAY_PARTITION_SQL = (
 )
 
 
-def _json_kind_ok(field: str, kind: str) -> str:
+def _json_kind_ok(field: str, kind: str, int_range: bool = True) -> str:
     t = f"json_type(line, '$.{field}')"
     if kind == "string":
         return f"({t} IS NULL OR {t} IN ('NULL', 'VARCHAR'))"
+    if not int_range:
+        return f"({t} IS NULL OR {t} IN ('NULL', 'BIGINT', 'UBIGINT'))"
     v = f"TRY_CAST(json_extract(line, '$.{field}') AS BIGINT)"
     return (
         f"({t} IS NULL OR {t} = 'NULL' OR ({t} IN ('BIGINT', 'UBIGINT') "
@@ -419,7 +421,7 @@ INV_JSON_FIELDS = [
 
 
 def _line_checks(fields: list[tuple[str, str]], id_col: str) -> str:
-    kinds = " AND ".join(_json_kind_ok(f, k) for f, k in fields)
+    kinds = " AND ".join(_json_kind_ok(f, k, int_range=False) for f, k in fields)
     time_text = "json_extract_string(line, '$.timestamp')"
     return f"""CASE
         WHEN NOT obj THEN 'not_json'

@@ -344,3 +344,25 @@ def test_view_refresh_stream_equals_a_full_build(spark, tmp_path, sf0001):
     full = model.star_join(landed, products, stores)
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
     assert len(views.current_manifest(spark, view)["segments"]) == 2
+
+
+def test_line_reasons(spark):
+    from storelens.operators.quality import split_bad_lines
+
+    # made-up feed lines, one per reason, plus an out-of-range integer (a JSON integer)
+    lines = spark.createDataFrame(
+        [
+            ("f", 1, "transactions", "<html>oops</html>"),
+            ("f", 2, "transactions", '{"transaction_id": "T1", "quantity": 1.5}'),
+            ("f", 3, "transactions", '{"product_id": "P1", "timestamp": "2024-01-01 00:00:00"}'),
+            ("f", 4, "transactions", '{"transaction_id": "T2", "timestamp": "yesterday"}'),
+            ("f", 5, "transactions", '{"transaction_id": "T3", "timestamp": "2024-01-01 00:00:00", "quantity": 99999999999}'),
+            ("f", 6, "inventories", '{"inventory_id": "IN1", "timestamp": "2024-01-01 00:00:00", "quantity_change": -3}'),
+            ("f", 7, "inventories", ""),
+        ],
+        "source_file string, line_no int, feed string, line string",
+    )
+    bad, good = split_bad_lines(lines)
+    reasons = {r.line_no: r.reason for r in bad.collect()}
+    assert reasons == {1: "not_json", 2: "bad_type", 3: "missing_id", 4: "bad_time", 7: "not_json"}
+    assert sorted(r.line_no for r in good.collect()) == [5, 6]
