@@ -140,13 +140,18 @@ def event_times(
     seed: int,
     bucket_rows: int = BUCKET_ROWS,
     partitions: int | None = None,
+    first: int = 0,
 ) -> DataFrame:
-    """Strictly rising whole-second times after ``start``, one per event ``0 .. n-1``."""
+    """Strictly rising whole-second times after ``start``, one per event ``0 .. n-1``.
+
+    Gaps are drawn by absolute event number ``first + event_no``, so a batch
+    resumed from a cursor continues the same sequence.
+    """
     lo, hi = GAP_SECONDS.get(units, GAP_SECONDS["minutes"])
     k = F.col("event_no")
     gaps = _range(spark, n, partitions).select(
         F.col("id").alias("event_no"),
-        (F.lit(lo) + draw(seed, "gap", F.col("id"), hi - lo + 1)).alias("gap"),
+        (F.lit(lo) + draw(seed, "gap", F.col("id") + first, hi - lo + 1)).alias("gap"),
         F.floor(F.col("id") / bucket_rows).cast("long").alias("bucket"),
     )
     inside = Window.partitionBy("bucket").orderBy(k).rowsBetween(Window.unboundedPreceding, 0)
@@ -175,13 +180,21 @@ def gen_transactions(
     seed: int,
     bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
-    """A batch of sales continuing the cursor's ids and time; later than the cutoff drop."""
-    times = event_times(spark, cursor["last_update"], n, units, seed, bucket_rows)
-    with_product = sample_rows(times, products.select("product_id", "base_price"), seed, "product")
-    with_store = sample_rows(with_product, stores.select("store_id"), seed, "store")
-    k = F.col("event_no")
+    """A batch of sales continuing the cursor's ids and time; later than the cutoff drop.
+
+    Every draw is keyed by the sale number, so two batches resumed from the
+    cursor equal one longer batch.
+    """
+    first = int(cursor["transaction_id"])
+    times = event_times(spark, cursor["last_update"], n, units, seed, bucket_rows, first=first)
+    numbered = times.withColumn("sale_no", F.col("event_no") + first)
+    with_product = sample_rows(
+        numbered, products.select("product_id", "base_price"), seed, "product", "sale_no"
+    )
+    with_store = sample_rows(with_product, stores.select("store_id"), seed, "store", "sale_no")
+    k = F.col("sale_no")
     sales = with_store.select(
-        C.prefixed_id("T", F.lit(cursor["transaction_id"]) + k).alias("transaction_id"),
+        C.prefixed_id("T", k).alias("transaction_id"),
         "product_id",
         C.format_event_time("timestamp").alias("timestamp"),
         (F.lit(1) + draw(seed, "quantity", k, 99)).cast("int").alias("quantity"),

@@ -8,7 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from storelens.operators import synth
+from storelens.functions import columns as C
+from storelens.operators import landing, synth
 from storelens.plans import reference_sql as ref
 from storelens.plans import synth as jobs
 from storelens.tables import read_table
@@ -135,3 +136,34 @@ def test_fact_files_advance_the_cursor(spark, sf001):
 def test_dimension_files_report_rows(spark, sf001):
     got = {r.table_name: r.row_count for r in jobs.generate_dimension_files(spark, sf001).collect()}
     assert got == {"products": 2000, "stores": 1000}
+
+
+def test_two_resumed_batches_equal_one_long_batch(spark, sf0001):
+    products = read_table(spark, sf0001, "products")
+    stores = read_table(spark, sf0001, "stores")
+    cursor = {"transaction_id": 1_000_000, "inventory_id": 1_000_000,
+              "last_update": "2024-01-01 00:00:00"}
+    as_of = "2030-01-01 00:00:00"
+    one = synth.gen_transactions(spark, cursor, products, stores, 600, "minutes", as_of, 5)
+    a = synth.gen_transactions(spark, cursor, products, stores, 250, "minutes", as_of, 5)
+    moved = synth.next_cursor(cursor, a, landing.inventory_from_sales(a)).first().asDict()
+    b = synth.gen_transactions(spark, moved, products, stores, 350, "minutes", as_of, 5)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, a.unionByName(b).collect()))
+
+
+def test_stock_movements_cancel_units_sold(spark, odd):
+    txns = read_table(spark, odd, "txns")
+    moves = landing.inventory_from_sales(txns)
+    stacked = txns.select("product_id", "store_id", F.col("quantity").alias("q")).unionByName(
+        moves.select("product_id", "store_id", F.col("quantity_change").alias("q"))
+    )
+    totals = stacked.groupBy("product_id", "store_id").agg(F.sum("q").alias("net"))
+    assert totals.where(F.col("net") != 0).count() == 0
+
+
+def test_dedup_is_idempotent(spark, odd):
+    txns = read_table(spark, odd, "txns")
+    once = landing.landed(txns, extra=("source_file",))
+    twice = landing.landed(once.withColumn("timestamp", C.format_event_time("timestamp")),
+                           extra=("source_file",))
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
