@@ -366,3 +366,18 @@ def test_line_reasons(spark):
     reasons = {r.line_no: r.reason for r in bad.collect()}
     assert reasons == {1: "not_json", 2: "bad_type", 3: "missing_id", 4: "bad_time", 7: "not_json"}
     assert sorted(r.line_no for r in good.collect()) == [5, 6]
+
+
+def test_future_cutoff_by_units(spark):
+    rows = [
+        ("T1", "2024-03-14 00:00:00"), ("T2", "2024-03-14 00:00:01"),
+        ("T3", "2024-03-15 00:00:00"), ("T4", "2024-03-15 00:00:01"), ("T5", "soon"),
+    ]
+    df = spark.createDataFrame(rows, "transaction_id string, timestamp string")
+    as_of = "2024-03-15 00:00:00"
+
+    def kept(units):
+        return sorted(r[0] for r in landing.drop_future_events(df, as_of, units).collect())
+
+    assert kept("minutes") == ["T1", "T5"]
+    assert kept("seconds") == ["T1", "T2", "T3", "T5"]
