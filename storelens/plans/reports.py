@@ -15,6 +15,7 @@ from storelens.functions import columns as C
 from storelens.operators import model, reports
 from storelens.operators.landing import landed
 from storelens.session import use_utc
+from storelens.sources import views
 from storelens.tables import read_table
 
 DEFAULT_YEAR = 2024
@@ -55,6 +56,21 @@ def enriched(
     return model.enriched_sales(*sources(spark, tables_dir, since, until))
 
 
+def enriched_view(
+    spark: SparkSession, view_root: str, since: str | None = None, until: str | None = None
+) -> DataFrame:
+    """Enriched sales from a stored sales view, for reports run over the view.
+
+    The view is already landed and joined. A period's bounds prune its day
+    partitions, so a monthly report reads only that month's files (and the
+    months before it, for the changes that look back).
+    """
+    use_utc(spark)
+    day = (lambda t: None if t is None else t[:10])
+    sales = views.read_view(spark, view_root, model.SALES_COLUMNS, day(since), day(until))
+    return model.enrich_sales(sales)
+
+
 def join_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     txns, products, _ = sources(spark, tables_dir)
     return model.join_product(landed(txns), products)

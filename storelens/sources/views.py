@@ -80,14 +80,29 @@ def _segments(spark: SparkSession, root: str, table: str, ids: list[str]) -> Dat
     return spark.read.parquet(f"{root}/{table}").where(F.col("segment").isin(wanted))
 
 
-def read_view(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    """The current version of the view (the highest committed manifest)."""
+def read_view(
+    spark: SparkSession,
+    root: str,
+    columns: list[str],
+    since_day: str | None = None,
+    until_day: str | None = None,
+) -> DataFrame:
+    """The current version of the view (the highest committed manifest).
+
+    ``since_day`` (inclusive) and ``until_day`` (exclusive), as
+    ``yyyy-MM-dd``, prune the view's day partitions before any file is read.
+    """
     m = current_manifest(spark, root)
     if m is None:
         raise FileNotFoundError(f"no committed version of the view at {root}")
     if not m["segments"]:
         return spark.read.parquet(f"{root}/{SEGMENTS}").limit(0).select(*columns)
-    return _segments(spark, root, SEGMENTS, m["segments"]).select(*columns)
+    rows = _segments(spark, root, SEGMENTS, m["segments"])
+    if since_day is not None:
+        rows = rows.where(F.col("event_date") >= F.lit(since_day).cast("date"))
+    if until_day is not None:
+        rows = rows.where(F.col("event_date") < F.lit(until_day).cast("date"))
+    return rows.select(*columns)
 
 
 def _write_version(spark, root, version, rows, keys, earlier, fingerprint) -> int:

@@ -381,3 +381,32 @@ def test_future_cutoff_by_units(spark):
 
     assert kept("minutes") == ["T1", "T5"]
     assert kept("seconds") == ["T1", "T2", "T3", "T5"]
+
+
+def test_reports_over_the_stored_view_prune_days(spark, sf0001):
+    import contextlib
+    import io
+
+    from storelens.plans import reports as jobs
+    from storelens.session import run_folder
+    from storelens.sources import views
+
+    txns, products, stores = jobs.sources(spark, sf0001)
+    root = f"{run_folder(spark, 'view-reports')}/sales"
+    sales = landing.landed(txns)
+    views.build(
+        spark, root, model.star_join(sales, products, stores),
+        sales.select("transaction_id", "timestamp"), views.dimension_fingerprint(products, stores),
+    )
+    since, until = jobs.month_bounds(2024, 3)
+    over_view = reports.report_top_categories(jobs.enriched_view(spark, root, since, until), 2024, 3)
+    over_tables = jobs.report_top_categories(spark, sf0001)
+    assert sorted(map(tuple, over_view.collect())) == sorted(map(tuple, over_tables.collect()))
+    flagship = reports.report_quantity_change(jobs.enriched_view(spark, root, until=until), 2024, 3)
+    assert sorted(map(tuple, flagship.collect())) == sorted(
+        map(tuple, jobs.report_quantity_change(spark, sf0001).collect())
+    )
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        over_view.explain("formatted")
+    assert "PartitionFilters" in out.getvalue() and "event_date" in out.getvalue()
