@@ -410,3 +410,28 @@ def test_reports_over_the_stored_view_prune_days(spark, sf0001):
     with contextlib.redirect_stdout(out):
         over_view.explain("formatted")
     assert "PartitionFilters" in out.getvalue() and "event_date" in out.getvalue()
+
+
+def test_restarted_publish_sends_each_file_once(spark, tmp_path):
+    src, topic_dir, ck = str(tmp_path / "src"), str(tmp_path / "topic"), str(tmp_path / "ck")
+    _wave_rows(spark, WAVES[0], 0).write.parquet(src)
+    for _ in range(2):
+        stream = topic.fact_file_stream(spark, src, TRANSACTIONS)
+        stream_landing.await_all([topic.publish(stream, TRANSACTIONS, topic_dir, ck)])
+    assert spark.read.parquet(topic_dir).count() == 3
+    _wave_rows(spark, WAVES[1], 1).write.mode("append").parquet(src)
+    stream = topic.fact_file_stream(spark, src, TRANSACTIONS)
+    stream_landing.await_all([topic.publish(stream, TRANSACTIONS, topic_dir, ck)])
+    assert spark.read.parquet(topic_dir).count() == 8
+
+
+def test_time_shift_and_json_row(spark):
+    df = spark.createDataFrame([("2024-01-01 00:00:05", 1, None)], "t string, a int, b string")
+    row = df.select(
+        C.format_event_time(C.shift_seconds(C.parse_event_time("t"), 300)).alias("later"),
+        C.format_event_time(C.future_cutoff("2024-01-02 00:00:00", "minutes")).alias("cut"),
+        C.json_row(["a", "b"]).alias("j"),
+    ).first()
+    assert row.later == "2024-01-01 00:05:05"
+    assert row.cut == "2024-01-01 00:00:00"
+    assert row.j == '{"a":1,"b":null}'
