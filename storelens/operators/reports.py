@@ -114,20 +114,33 @@ def period_row_count(report: DataFrame) -> DataFrame:
 
 
 def filter_domains(enriched: DataFrame) -> DataFrame:
-    """Selector values: distinct years, month names (calendar order) and locations."""
-    years = enriched.where(_not_null("year")).select(
-        F.lit("year").alias("domain"), F.col("year").cast("string").alias("value"),
-        F.col("year").alias("_k"),
-    )
-    months = enriched.where(_not_null("month_name")).select(
-        F.lit("month_name").alias("domain"), F.col("month_name").alias("value"),
-        C.month_number("month_name").alias("_k"),
-    )
-    locations = enriched.where(_not_null("location")).select(
-        F.lit("location").alias("domain"), F.col("location").alias("value"),
-        F.lit(None).cast("int").alias("_k"),
-    )
-    values = years.unionByName(months).unionByName(locations).distinct()
+    """Selector values: distinct years, month names (calendar order) and locations.
+
+    One pass: the distinct (year, month name, location) triples, a table
+    bounded by periods times locations, are split into the three lists.
+    """
+    triples = enriched.select("year", "month_name", "location").distinct()
+    values = triples.select(
+        F.explode(
+            F.array(
+                F.struct(
+                    F.lit("year").alias("domain"),
+                    F.col("year").cast("string").alias("value"),
+                    F.col("year").alias("_k"),
+                ),
+                F.struct(
+                    F.lit("month_name").alias("domain"),
+                    F.col("month_name").alias("value"),
+                    C.month_number("month_name").alias("_k"),
+                ),
+                F.struct(
+                    F.lit("location").alias("domain"),
+                    F.col("location").alias("value"),
+                    F.lit(None).cast("int").alias("_k"),
+                ),
+            )
+        ).alias("d")
+    ).select("d.*").where(F.col("value").isNotNull()).distinct()
     w = Window.partitionBy("domain").orderBy("_k", "value")
     return values.select("domain", "value", F.row_number().over(w).cast("int").alias("position"))
 
