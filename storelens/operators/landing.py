@@ -116,13 +116,17 @@ def unit_watermarks(
     )
 
 
-def mark_late(rows: DataFrame, marks: DataFrame, unit: str) -> DataFrame:
-    """Add ``watermark`` and ``is_late`` to rows, from their unit's cutoff."""
+def mark_late(rows: DataFrame, marks: DataFrame, unit: str, materialize: bool = True) -> DataFrame:
+    """Add ``watermark`` and ``is_late`` to rows, from their unit's cutoff.
+
+    With ``materialize``, the small cutoff table is checkpointed once, so the
+    size check and the join reuse it instead of scanning the facts again;
+    pass False when ``marks`` already derives from materialized data.
+    """
     ts, wm = F.col("timestamp"), F.col("watermark")
-    # Materialize the small cutoff table once: the size check and the join
-    # then reuse it instead of scanning the facts again.
-    checkpoint_root(rows.sparkSession)
-    marks = marks.checkpoint(eager=True)
+    if materialize:
+        checkpoint_root(rows.sparkSession)
+        marks = marks.checkpoint(eager=True)
     return rows.join(small_side(marks), unit, "left").withColumn(
         "is_late", F.coalesce(ts.isNotNull() & wm.isNotNull() & (ts <= wm), F.lit(False))
     )

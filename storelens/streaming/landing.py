@@ -110,7 +110,8 @@ def land_batch(batch: DataFrame, batch_id: int, table: LandingTable) -> None:
         maxima = maxima.unionByName(prior.select(unit, "unit_max"))
     # cumulative: one row per unit seen so far, so a batch reads one snapshot
     state = maxima.groupBy(unit).agg(F.max("unit_max").alias("unit_max")).checkpoint(eager=True)
-    marked = mark_late(rows, unit_watermarks(state, unit, table.delay_seconds), unit)
+    marks = unit_watermarks(state, unit, table.delay_seconds)
+    marked = mark_late(rows, marks, unit, materialize=False)
     kept = dedup_by_key(
         marked.where(~F.col("is_late")).select(*fact.landed_columns, *table.arrival),
         fact,
