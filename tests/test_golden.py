@@ -435,3 +435,27 @@ def test_time_shift_and_json_row(spark):
     assert row.later == "2024-01-01 00:05:05"
     assert row.cut == "2024-01-01 00:00:00"
     assert row.j == '{"a":1,"b":null}'
+
+
+def test_ndjson_file_stream_nulls_bad_values(spark, tmp_path):
+    # made-up feed file: a fraction, a quoted number, junk and an extra field
+    folder = tmp_path / "feed" / "2024-01-01" / "00"
+    folder.mkdir(parents=True)
+    (folder / "w000-000.json").write_text(
+        '{"transaction_id": "T1", "quantity": 12.5, "unit_price": 3, "store_id": "W1"}\n'
+        '{"transaction_id": "T2", "quantity": "12", "extra": 1}\n'
+        "<html>gateway timeout</html>\n"
+        '{"transaction_id": "T3", "quantity": 4, "timestamp": "2024-01-01 00:00:09"}\n',
+        encoding="utf-8",
+    )
+    stream = topic.ndjson_stream(spark, str(tmp_path / "feed" / "*" / "*"), TRANSACTION_FILE)
+    q = (
+        stream.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+        .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
+    )
+    stream_landing.await_all([q])
+    rows = {r.transaction_id: r for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert (rows["T1"].quantity, rows["T1"].unit_price, rows["T1"].store_id) == (None, 3, "W1")
+    assert rows["T2"].quantity is None
+    assert rows["T3"].quantity == 4 and rows["T3"].timestamp == "2024-01-01 00:00:09"
+    assert None in rows and all(r.source_file.endswith("w000-000.json") for r in rows.values())
