@@ -234,6 +234,21 @@ def late_rows(spark: SparkSession, table: LandingTable) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
+def late_row_report(spark: SparkSession, table: LandingTable) -> DataFrame:
+    """Late rows per arrival hour folder: how many, their time span and the cutoff."""
+    late = late_rows(spark, table)
+    return (
+        late.withColumn("arrival_unit", arrival_folder("source_file"))
+        .groupBy("arrival_unit")
+        .agg(
+            F.count(F.lit(1)).alias("late_rows"),
+            F.min("timestamp").alias("earliest"),
+            F.max("timestamp").alias("latest"),
+            F.max("watermark").alias("watermark"),
+        )
+    )
+
+
 def late_row_count(spark: SparkSession, table: LandingTable) -> int:
     """Number of rows dropped as late so far."""
     return late_rows(spark, table).count()
