@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import mixing, reply_trees, toxicity
+from storelens.llm import html_text, mixing, neighbours, ngram_join, reply_trees, toxicity
 from storelens.llm.byte_bpe import ByteBpe
 from storelens.tables import read_table
 
@@ -57,6 +57,22 @@ def encode_and_decode(docs: DataFrame, ranks: str) -> DataFrame:
     )
 
 
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of every document's shingle set and the near-duplicate group it is in."""
+    return ngram_join.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    texts = html_text.main_text(read_table(spark, tables_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources takes from each document."""
     mixed = mixing.mix(read_table(spark, tables_dir, "documents"))
