@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import html_text, mixing, neighbours, ngram_join, reply_trees, toxicity
+from storelens.llm import html_text, log_bilinear, mixing, neighbours, ngram_join, reply_trees, toxicity
 from storelens.llm.byte_bpe import ByteBpe
 from storelens.tables import read_table
 
@@ -73,6 +73,19 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a language model of the rows not held out.
+
+    The tenth of all documents whose ``crc32(doc_id) mod 10`` is 0 is held out.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scores = log_bilinear.scores(docs, ~held_out)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources takes from each document."""
     mixed = mixing.mix(read_table(spark, tables_dir, "documents"))

@@ -17,6 +17,11 @@ _BYTE[65:91] = _BYTE[97:123]
 _GAP = np.zeros(256, dtype=bool)
 _GAP[[9, 10, 11, 12, 13, 32]] = True
 
+# A number from 1 to 63 for the last byte of a word: 26 for letters, the rest shared.
+_ENDING = np.array([b - 96 if 97 <= b <= 122 else 27 + b % 37 for b in range(256)], dtype=np.uint64)
+_ENDING[65:91] = _ENDING[97:123]
+ENDINGS = 64
+
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 2**64)
 _PLACE = _RANDOM.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -40,7 +45,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def _buffer_words(buffer: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and start of each word of a buffer."""
+    """Hash and start of each word of a buffer; the last six bits tell its ending."""
     data = np.frombuffer(buffer, np.uint8)
     gap = _GAP[data]
     edge = np.flatnonzero(np.diff(gap, prepend=True, append=True))
@@ -48,7 +53,8 @@ def _buffer_words(buffer: bytes) -> tuple[np.ndarray, np.ndarray]:
     up = _UP if len(data) <= BUFFER else _powers(_FACTOR, len(data))
     down = _DOWN if len(data) <= BUFFER else _powers(_INVERSE, len(data))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * up[: len(data)], dtype=np.uint64)])
-    return mixed((sums[ends] - sums[starts]) * down[starts]), starts
+    hashes = mixed((sums[ends] - sums[starts]) * down[starts])
+    return hashes & ~np.uint64(ENDINGS - 1) | _ENDING[data[ends - 1]], starts
 
 
 def _pieces(text: bytes) -> Iterator[bytes]:
