@@ -9,8 +9,8 @@ comparing all documents:
   are counted over the whole corpus in a table of fixed size; shingles that share a
   cell are only ordered less well.
 * **Filters.** Pairs that meet on such a shingle are dropped if their sizes differ
-  too much, if too few shingles follow the shared one, or if a small histogram of
-  both sets shows that the rest can't overlap enough.
+  too much, if too few shingles follow the shared one, or if small histograms of
+  both sets show that the rest can't overlap enough.
 * **Verify once.** Different pairs that remain are checked on the whole sets.
 
 Equal sets are one node. Within a shingle's group the nodes first meet only their
@@ -38,7 +38,7 @@ WORDS = 5
 PERCENT = 80
 _CELL_BITS = 18
 _SLICES = 64
-_BANDS = 8
+_BAND_BITS = 6
 
 
 def shingle_sets(texts) -> Iterator[np.ndarray]:
@@ -79,10 +79,9 @@ def _signature(shingles: np.ndarray) -> int:
     return int((mixed(total) ^ np.bitwise_xor.reduce(shingles)).astype(np.int64)[0])
 
 
-def _histogram(shingles: np.ndarray) -> int:
-    """Sizes of eight fixed parts of a set, modulo 256, in one number."""
-    sizes = np.bincount((shingles >> np.uint64(61)).astype(np.int64), minlength=_BANDS).astype(np.uint8)
-    return int(sizes.view("<i8")[0])
+def _histogram(shingles: np.ndarray) -> np.ndarray:
+    """Sizes of 64 fixed parts of a set."""
+    return np.bincount((shingles >> np.uint64(64 - _BAND_BITS)).astype(np.int64), minlength=1 << _BAND_BITS)
 
 
 def _enough(overlap: Column, a: Column, b: Column) -> Column:
@@ -91,19 +90,19 @@ def _enough(overlap: Column, a: Column, b: Column) -> Column:
 
 
 def _may_link(a: Column, b: Column) -> Column:
-    """The length, positional and suffix filters for two nodes on a shared shingle."""
+    """The length and positional filters for two nodes on a shared shingle."""
     small, large = F.least(a["n"], b["n"]), F.greatest(a["n"], b["n"])
     left = F.least(a["n"] - a["at"], b["n"] - b["at"])
-    apart = F.lit(0)
-    for band in range(_BANDS):
-        part = lambda x: F.shiftright(x["bands"], 8 * band).bitwiseAND(255)
-        gap = F.abs(part(a) - part(b))
-        apart = apart + F.least(gap, 256 - gap)
-    return (
-        (small * 100 >= large * PERCENT)
-        & _enough(left, a["n"], b["n"])
-        & _enough((a["n"] + b["n"] - apart) / 2, a["n"], b["n"])
-    )
+    return (small * 100 >= large * PERCENT) & _enough(left, a["n"], b["n"])
+
+
+def _suffix_filter(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """Drop pairs whose histograms leave too little room for an overlap."""
+    a = described.select(F.col("doc_id").alias("a"), F.col("bands").alias("ba"), F.col("n").alias("na"))
+    b = described.select(F.col("doc_id").alias("b"), F.col("bands").alias("bb"), F.col("n").alias("nb"))
+    apart = F.aggregate(F.zip_with("ba", "bb", lambda x, y: F.abs(x - y)), F.lit(0), lambda t, d: t + d)
+    room = (F.col("na") + F.col("nb") - apart) / 2
+    return pairs.join(a, "a").join(b, "b").where(_enough(room, F.col("na"), F.col("nb"))).select("a", "b")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -137,7 +136,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             for shingles in shingle_sets(batch["text"]):
                 n = len(shingles)
                 if not n:
-                    rows.append((0, 0, 0, None))
+                    rows.append((0, 0, None, None))
                     continue
                 signature, first = _signature(shingles), None
                 if signature not in seen:
@@ -151,14 +150,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             )[["doc_id", "signature", "n", "bands", "prefix"]]
 
     described = stored(
-        docs.mapInPandas(describe, "doc_id long, signature long, n int, bands long, prefix array<long>"), "shingle-prefixes"
+        docs.mapInPandas(describe, "doc_id long, signature long, n int, bands array<int>, prefix array<long>"), "shingle-prefixes"
     )
     # A node is a set, named by its smallest document.
     nodes = described.where("n > 0").groupBy("signature", "n").agg(F.min("doc_id").alias("node"))
 
     prefixes = described.where("prefix is not null").select(
-        F.struct("n", "signature", "bands").alias("s"), F.posexplode("prefix").alias("at", "shingle")
-    ).select("shingle", F.struct("s.n", "s.signature", "at", "s.bands").alias("x"))
+        F.struct("n", "signature").alias("s"), F.posexplode("prefix").alias("at", "shingle")
+    ).select("shingle", F.struct("s.n", "s.signature", "at").alias("x"))
     by_size = Window.partitionBy("shingle").orderBy("x")
     whole = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     name = lambda x: F.struct(x["n"].alias("n"), x["signature"].alias("signature"))
@@ -171,7 +170,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("shingle", "x", "first", "before"),
         "shared-shingles",
     )
-    linked = _links_of(met.select("x", F.explode(F.array("first", "before")).alias("y")), docs, nodes)
+    linked = _links_of(met.select("x", F.explode(F.array("first", "before")).alias("y")), docs, described, nodes)
     groups = components(linked)
 
     # Only nodes of different components have to meet again.
@@ -184,7 +183,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     mixed_groups = named.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     open_rows = stored(named.join(mixed_groups.select("shingle"), "shingle"), "open-groups")
     other = open_rows.select("shingle", F.col("x").alias("y"), F.col("part").alias("other"))
-    missed = _links_of(open_rows.join(other, "shingle").where("part < other").select("x", "y"), docs, nodes)
+    missed = _links_of(open_rows.join(other, "shingle").where("part < other").select("x", "y"), docs, described, nodes)
     groups = components(linked.unionByName(missed))
 
     labels = nodes.join(groups, "node", "left").select("signature", "n", F.coalesce("component", "node").alias("component_id"))
@@ -193,7 +192,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def _links_of(candidates: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _links_of(candidates: DataFrame, docs: DataFrame, described: DataFrame, nodes: DataFrame) -> DataFrame:
     """Verified links ``a, b`` among nodes that met as ``x, y``."""
     x, y = F.col("x"), F.col("y")
     key = lambda c: F.struct(c["n"].alias("n"), c["signature"].alias("signature"))
@@ -203,12 +202,12 @@ def _links_of(candidates: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataF
         .distinct()
     )
     named = nodes.select(F.struct("n", "signature").alias("key"), "node")
-    pairs = stored(
+    pairs = (
         pairs.join(named.select(F.col("key").alias("p"), F.col("node").alias("a")), "p")
         .join(named.select(F.col("key").alias("q"), F.col("node").alias("b")), "q")
-        .select("a", "b"),
-        "candidate-pairs",
+        .select("a", "b")
     )
+    pairs = stored(_suffix_filter(pairs, described), "candidate-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
