@@ -11,6 +11,7 @@ comparing all documents:
 * **Filters.** Pairs that meet on such a shingle are dropped if their sizes differ
   too much, if too few shingles follow the shared one, or if small histograms of
   both sets show that the rest can't overlap enough.
+  A finer outline of both sets, one byte for each shingle, drops most of the rest.
 * **Verify once.** Different pairs that remain are checked on the whole sets.
 
 Equal sets are one node. Within a shingle's group the nodes first meet only their
@@ -28,6 +29,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import LongType
 
 from storelens.llm.components import components
 from storelens.llm.shingles import mixed, run_hashes, word_hashes
@@ -84,6 +87,24 @@ def _histogram(shingles: np.ndarray) -> np.ndarray:
     return np.bincount((shingles >> np.uint64(64 - _BAND_BITS)).astype(np.int64), minlength=1 << _BAND_BITS)
 
 
+def _outline(shingles: np.ndarray) -> bytes:
+    """Sizes of the parts of a set when it is cut into about as many as it has shingles."""
+    bits = max(1, int(len(shingles)).bit_length())
+    sizes = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return sizes.astype(np.uint8).tobytes()
+
+
+@pandas_udf(LongType())
+def _most_overlap(one: pd.Series, other: pd.Series) -> pd.Series:
+    """The largest overlap that the outlines of two sets allow; the finer one is folded."""
+
+    def most(a: bytes, b: bytes) -> int:
+        x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+        return int(np.minimum(x, y.reshape(len(x), -1).sum(axis=1)).sum())
+
+    return pd.Series([most(a, b) for a, b in zip(one, other)], dtype="int64")
+
+
 def _enough(overlap: Column, a: Column, b: Column) -> Column:
     """Whether an overlap makes two sets of these sizes similar."""
     return overlap * (100 + PERCENT) >= (a + b) * PERCENT
@@ -105,6 +126,15 @@ def _suffix_filter(pairs: DataFrame, described: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(_enough(room, F.col("na"), F.col("nb"))).select("a", "b")
 
 
+def _outline_filter(pairs: DataFrame, described: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop pairs whose outlines leave too little room for an overlap."""
+    drawn = described.select("doc_id", "n", "outline").join(small_side(wanted), "doc_id")
+    a = drawn.select(F.col("doc_id").alias("a"), F.col("outline").alias("oa"), F.col("n").alias("na"))
+    b = drawn.select(F.col("doc_id").alias("b"), F.col("outline").alias("ob"), F.col("n").alias("nb"))
+    room = _most_overlap("oa", "ob")
+    return pairs.join(a, "a").join(b, "b").where(_enough(room, F.col("na"), F.col("nb"))).select("a", "b")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose whole sets are similar."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
@@ -136,7 +166,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             for shingles in shingle_sets(batch["text"]):
                 n = len(shingles)
                 if not n:
-                    rows.append((0, 0, None, None))
+                    rows.append((0, 0, None, None, None))
                     continue
                 signature, first = _signature(shingles), None
                 if signature not in seen:
@@ -144,13 +174,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     level = levels.value[(shingles >> np.uint64(64 - _CELL_BITS)).astype(np.int64)]
                     prefix = n - -(-n * PERCENT // 100) + 1
                     first = shingles[np.argsort(level, kind="stable")[:prefix]].astype(np.int64)
-                rows.append((signature, n, _histogram(shingles), first))
-            yield pd.DataFrame(rows, columns=["signature", "n", "bands", "prefix"]).assign(
+                rows.append((signature, n, _histogram(shingles), _outline(shingles), first))
+            yield pd.DataFrame(rows, columns=["signature", "n", "bands", "outline", "prefix"]).assign(
                 doc_id=batch["doc_id"].to_numpy()
-            )[["doc_id", "signature", "n", "bands", "prefix"]]
+            )[["doc_id", "signature", "n", "bands", "outline", "prefix"]]
 
     described = stored(
-        docs.mapInPandas(describe, "doc_id long, signature long, n int, bands array<int>, prefix array<long>"), "shingle-prefixes"
+        docs.mapInPandas(describe, "doc_id long, signature long, n int, bands array<int>, outline binary, prefix array<long>"), "shingle-prefixes"
     )
     # A node is a set, named by its smallest document.
     nodes = described.where("n > 0").groupBy("signature", "n").agg(F.min("doc_id").alias("node"))
@@ -207,13 +237,14 @@ def _links_of(candidates: DataFrame, docs: DataFrame, described: DataFrame, node
         .join(named.select(F.col("key").alias("q"), F.col("node").alias("b")), "q")
         .select("a", "b")
     )
+    members = lambda p: p.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     pairs = stored(_suffix_filter(pairs, described), "candidate-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    pairs = stored(_outline_filter(pairs, described, members(pairs)), "likely-pairs")
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [s.astype(np.int64) for s in shingle_sets(batch["text"])]
             yield pd.DataFrame({"node": batch["doc_id"], "shingles": found})
 
-    chosen = docs.join(small_side(wanted), "doc_id").mapInPandas(sets, "node long, shingles array<long>")
+    chosen = docs.join(small_side(members(pairs)), "doc_id").mapInPandas(sets, "node long, shingles array<long>")
     return stored(_verified(pairs, stored(chosen, "shingle-sets")), "links")
