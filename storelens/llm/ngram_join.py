@@ -14,10 +14,10 @@ comparing all documents:
   A finer outline of both sets, one byte for each shingle, drops most of the rest.
 * **Verify once.** Different pairs that remain are checked on the whole sets.
 
-Equal sets are one node. Within a shingle's group the nodes first meet only their
-neighbours in order of size and the group's first node, which ties large groups of
-copies together with a linear number of pairs. After that, only nodes that are still
-in different components need to meet. No group is cut short.
+Equal sets are one node. Within a shingle's group the nodes first meet only the one
+before them in order of size and the group's first, which ties large groups of copies
+together with a linear number of pairs. After that, only nodes that are still in
+different components need to meet. No group is cut short.
 """
 
 from __future__ import annotations
@@ -201,7 +201,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "shared-shingles",
     )
     linked = _links_of(met.select("x", F.explode(F.array("first", "before")).alias("y")), docs, described, nodes)
-    groups = components(linked)
+    groups = stored(components(linked), "first-components")
 
     # Only nodes of different components have to meet again.
     named = (
@@ -214,7 +214,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     open_rows = stored(named.join(mixed_groups.select("shingle"), "shingle"), "open-groups")
     other = open_rows.select("shingle", F.col("x").alias("y"), F.col("part").alias("other"))
     missed = _links_of(open_rows.join(other, "shingle").where("part < other").select("x", "y"), docs, described, nodes)
-    groups = components(linked.unionByName(missed))
+    found = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = components(found.unionByName(missed))
 
     labels = nodes.join(groups, "node", "left").select("signature", "n", F.coalesce("component", "node").alias("component_id"))
     return described.join(labels, ["signature", "n"], "left").select(

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.session import checkpoint_root
+from storelens.llm.storage import stored
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
@@ -59,7 +59,6 @@ def branches(nodes: DataFrame, per_tree: int = 1) -> DataFrame:
     tree of their own within ``tree_id``; replies that run in a circle have no
     leaf or no start and give no branch. ``node_id`` must be unique in its tree.
     """
-    spark = nodes.sparkSession
     key = ["tree_id"]
     links = nodes.select("tree_id", "node_id", "parent_id")
     deepest = nodes.groupBy("tree_id").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
@@ -86,8 +85,7 @@ def branches(nodes: DataFrame, per_tree: int = 1) -> DataFrame:
             jump = jump.join(up, same("parent_id")).select(*key, "node_id", F.col("_up").alias("parent_id"))
         rounds += 1
         if rounds % 4 == 0:
-            checkpoint_root(spark)
-            paths, jump = paths.checkpoint(), jump.checkpoint()
+            paths, jump = stored(paths, "branches"), stored(jump, "branch-steps")
     scores = nodes.select(F.col("tree_id").alias("_t"), F.col("node_id").alias("_n"), F.coalesce("score", F.lit(0.0)).alias("_score"))
     best = Window.partitionBy("tree_id").orderBy(F.desc("_mean"), "leaf_id")
     ranked = (
