@@ -144,8 +144,8 @@ def prefixed_id(prefix: str, n: str | Column) -> Column:
 def id_number(c: str | Column, prefix: str) -> Column:
     """The number N of an id that is exactly ``prefix`` then digits; else NULL."""
     s = col(c)
-    digits = F.regexp_extract(s, f"^{prefix}([0-9]+)$", 1)
-    return F.when(s.rlike(f"^{prefix}[0-9]+$"), digits.try_cast("long"))
+    digits = F.regexp_extract(s, rf"^{prefix}([0-9]+)\z", 1)
+    return F.when(s.rlike(rf"^{prefix}[0-9]+\z"), digits.try_cast("long"))
 
 
 # -- envelope pieces --------------------------------------------------------
@@ -181,12 +181,12 @@ def lenient_int(text: str | Column) -> Column:
     gives NULL, as does a value outside the INT range.
     """
     s = col(text)
-    whole = F.regexp_extract(s, r"^(-?[0-9]+)(\.[0-9]+)?$", 1)
-    return F.when(s.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), whole.try_cast("int"))
+    whole = F.regexp_extract(s, r"^(-?[0-9]+)(\.[0-9]+)?\z", 1)
+    return F.when(s.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), whole.try_cast("int"))
 
 
 def is_number_text(text: str | Column) -> Column:
-    return col(text).rlike(r"^-?[0-9]+(\.[0-9]+)?$")
+    return col(text).rlike(r"^-?[0-9]+(\.[0-9]+)?\z")
 
 
 def is_event_time_text(text: str | Column) -> Column:

@@ -17,17 +17,20 @@ INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse_line(line: str | Column) -> Column:
-    """A line as VARIANT; NULL when it is not JSON."""
+    """A line as VARIANT; NULL when it is not exactly one JSON value.
+
+    The parser ignores what follows the first value. Only a single value is still
+    JSON both as the one element of an array and as the one field of an object.
+    """
     c = F.col(line) if isinstance(line, str) else line
-    return F.try_parse_json(c)
+    element = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"line":'), c, F.lit("}")))
+    return F.when(element.isNotNull() & member.isNotNull(), F.try_parse_json(c))
 
 
 def is_object(v: Column, line: Column) -> Column:
-    """True when the line is one JSON object and nothing after it."""
-    return (
-        F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-        & F.rtrim(line).endswith("}")
-    )
+    """True when the line, parsed by ``parse_line``, is one JSON object."""
+    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
 def field_kind(v: Column, name: str) -> Column:
@@ -49,7 +52,9 @@ def field_ok(v: Column, name: str, dtype: T.DataType, int_range: bool = True) ->
         good = kind == "STRING"
     elif isinstance(dtype, T.IntegerType):
         good = kind.isin(*INTEGER_KINDS)
-        if int_range:
+        if not int_range:  # integers beyond 64 bits are held as decimals
+            good = good | kind.rlike(r"^DECIMAL\([0-9]+, ?0\)\z")
+        else:
             good = good & field_value(v, name, dtype).isNotNull()
     else:
         raise TypeError(f"unsupported field type {dtype}")

@@ -28,9 +28,11 @@ def load_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the product and store tables whole, with their declared types."""
     use_utc(spark)
     location = f"{checkpoint_root(spark)}/storelens/warehouse/{DATABASE}.db"
+    dimensions = [(n, s, read_table(spark, tables_dir, n)) for n, s in (("products", PRODUCT), ("stores", STORE))]
+    for _, schema, df in dimensions:  # all are checked before the first is replaced
+        files.check_schema(df, schema)
     counts = []
-    for name, schema in (("products", PRODUCT), ("stores", STORE)):
-        df = read_table(spark, tables_dir, name)
+    for name, schema, df in dimensions:
         table = files.overwrite_table(spark, df, schema, DATABASE, name, location)
         counts.append(
             spark.table(table).agg(F.count(F.lit(1)).alias("row_count"))
@@ -71,13 +73,13 @@ def replace_day(spark: SparkSession, txns: DataFrame, table: str, day: str) -> N
         F.to_date(t) == F.lit(day).cast("date")
     )
     rows = landing.with_event_date(landing.landed(day_rows))
+    # Writing into the day's own folder also replaces it when no row is left.
     (
-        rows.repartitionByRange("event_date", "product_id", "transaction_id")
-        .sortWithinPartitions("event_date", "product_id")
+        rows.drop("event_date")
+        .repartitionByRange("product_id", "transaction_id")
+        .sortWithinPartitions("product_id")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
-        .parquet(table)
+        .parquet(f"{table}/event_date={day}")
     )
 
 

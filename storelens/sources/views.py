@@ -14,6 +14,7 @@ old sales take on the current product and store values.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +27,15 @@ SEGMENTS = "segments"
 
 
 def dimension_fingerprint(*dims: DataFrame) -> str:
-    """Order-independent fingerprint of dimension tables (row count and hash sum)."""
+    """Order-independent fingerprint of dimension tables (row count and hash sum).
+
+    The hash passes over NULLs, so each column's NULL flag is hashed as well.
+    """
     parts = []
     for d in dims:
         row = d.agg(
             F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.sum(F.xxhash64(*d.columns).cast("decimal(38,0)")), F.lit(0)).alias("h"),
+            F.coalesce(F.sum(F.xxhash64(*d.columns, *(F.col(c).isNull() for c in d.columns)).cast("decimal(38,0)")), F.lit(0)).alias("h"),
         ).first()
         parts.append(f"{row['n']}:{row['h']}")
     return "|".join(parts)
@@ -62,22 +66,21 @@ def _publish(spark: SparkSession, root: str, version: int, segments: list[str],
 KEYS = "keys"
 
 
-def _append(df: DataFrame, root: str, table: str, version: int) -> bool:
+def _append(df: DataFrame, root: str, table: str, segment: str) -> bool:
     """Append one segment of a table; True when it holds any row."""
     (
-        df.withColumn("segment", F.lit(version))
+        df.withColumn("segment", F.lit(segment))
         .withColumn("event_date", F.to_date("timestamp"))
         .repartitionByRange("event_date", "transaction_id")
         .write.mode("append")
         .partitionBy("segment", "event_date")
         .parquet(f"{root}/{table}")
     )
-    return f"segment={version}" in storage.list_names(df.sparkSession, f"{root}/{table}")
+    return f"segment={segment}" in storage.list_names(df.sparkSession, f"{root}/{table}")
 
 
 def _segments(spark: SparkSession, root: str, table: str, ids: list[str]) -> DataFrame:
-    wanted = [int(i) for i in ids]
-    return spark.read.parquet(f"{root}/{table}").where(F.col("segment").isin(wanted))
+    return spark.read.parquet(f"{root}/{table}").where(F.col("segment").isin(ids))
 
 
 def read_view(
@@ -106,9 +109,11 @@ def read_view(
 
 
 def _write_version(spark, root, version, rows, keys, earlier, fingerprint) -> int:
-    wrote_rows = _append(rows, root, SEGMENTS, version)
-    wrote_keys = _append(keys, root, KEYS, version)
-    mine = [str(version)] if (wrote_rows or wrote_keys) else []
+    # A name of its own for each attempt: what a failed one left is never listed.
+    segment = f"s{version}-{uuid.uuid4().hex[:12]}"
+    wrote_rows = _append(rows, root, SEGMENTS, segment)
+    wrote_keys = _append(keys, root, KEYS, segment)
+    mine = [segment] if (wrote_rows or wrote_keys) else []
     _publish(spark, root, version, [*earlier, *mine], fingerprint)
     return version
 

@@ -22,6 +22,7 @@ table is bound to one checkpoint; starting it with another is refused.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -201,18 +202,34 @@ def start_landing(
     return w.start()
 
 
-def await_all(queries) -> None:
-    """Wait for every query; re-raise the first failure."""
-    for q in queries:
-        q.awaitTermination()
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
+def await_all(queries, timeout_seconds: float | None = None) -> bool:
+    """Wait for every query; True if all ended by themselves.
+
+    After ``timeout_seconds`` the rest are stopped, and a later run continues from
+    their checkpoints. When a query fails the others are stopped too, and its error
+    is raised.
+    """
+    deadline = None if timeout_seconds is None else time.monotonic() + timeout_seconds
+    try:
+        for q in queries:
+            if deadline is None:
+                q.awaitTermination()
+            elif not q.awaitTermination(max(0.001, deadline - time.monotonic())):
+                return False
+        return True
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
 
 
 def landed_rows(spark: SparkSession, table: LandingTable) -> DataFrame:
     """The landed table as readers see it (without the batch column)."""
-    return spark.read.parquet(table.path).select(*table.columns)
+    known = _landed_schema(table, ()).fields[:-1]
+    schema = T.StructType([f for f in known if f.name != "event_date"] + [T.StructField("event_date", T.DateType())])
+    if not any(n.startswith("event_date=") for n in storage.list_names(spark, table.path)):
+        return spark.createDataFrame([], schema).select(*table.columns)
+    return spark.read.schema(schema).parquet(table.path).select(*table.columns)
 
 
 def _landed_schema(table: LandingTable, extra: tuple[str, ...]) -> T.StructType:
