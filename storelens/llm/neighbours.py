@@ -1,17 +1,18 @@
 """Nearest neighbours by inner product, along shifted space-filling curves.
 
 1. Vectors are projected on a few random directions, shifted by a random offset for
-   each curve, and ordered along a Hilbert curve. Range partitioning on the curve
-   key cuts each ordering into blocks of near vectors.
+   each curve, and ordered along a Hilbert curve by range partitioning on its key.
+   Each ordering is cut into blocks of ``BLOCK_ROWS`` near vectors.
 2. A query meets the vectors in the window of blocks around its own place on every
    curve. The windows merge, and their candidates are ranked by the inner product
    in double precision. The score of the ``k``-th is a floor for the answer.
 3. Curves lose neighbours when vectors have many independent directions. So each
    block of the first curve also keeps its centre and radius, and a query visits
    every other block that may hold a vector above its floor. That makes the result
-   exact; where vectors form tight groups, most blocks are never opened.
+   exact; where vectors form tight groups, most blocks are never opened. Only
+   vectors that reach the floor leave such a visit.
 
-A block holds at most about ``BLOCK_ROWS`` vectors and queries travel in batches, so
+A block holds at most ``BLOCK_ROWS`` vectors and queries travel in batches, so
 no task holds the table. Centres number one for each block.
 """
 
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.llm.storage import stored
+from storelens.operators.ordering import with_position
 
 CURVES = 3
 DIRECTIONS = 6
@@ -93,28 +95,30 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
 
 
 def _score_batches(k: int):
-    """Rank one block's vectors for each of a batch of queries."""
+    """Rank one block's vectors that reach each query's floor, for a batch of queries."""
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for q_ids, q_vectors, ids, vectors in zip(
-                batch["q_ids"], batch["q_vectors"], batch["ids"], batch["vectors"]
+            for q_ids, q_vectors, floors, ids, vectors in zip(
+                batch["q_ids"], batch["q_vectors"], batch["floors"], batch["ids"], batch["vectors"]
             ):
                 if q_ids is None or ids is None:
                     continue
                 q_ids, ids = np.frombuffer(q_ids, "<i8"), np.frombuffer(ids, "<i8")
                 q = np.frombuffer(q_vectors, "<f8").reshape(len(q_ids), -1)
                 x = np.frombuffer(vectors, "<f8").reshape(len(ids), -1)
+                floor = np.full(len(q_ids), -np.inf) if floors is None else np.frombuffer(floors, "<f8")
                 found = []
                 for start in range(0, len(q_ids), 256):
                     scores = q[start : start + 256] @ x.T
-                    for q_id, q_vector, row in zip(q_ids[start:], q[start:], scores):
+                    for q_id, q_vector, least, row in zip(q_ids[start:], q[start:], floor[start:], scores):
                         row = np.where(ids == q_id, -np.inf, row)
                         # The fast product picks a few more than k; the exact sums rank them.
                         near = _best(ids, row, k + 4)
                         near = near[row[near] > -np.inf]
                         exact = (x[near] * q_vector).sum(axis=1)
                         order = _best(ids[near], exact, k)
+                        order = order[exact[order] >= least]
                         found.append((np.full(len(order), q_id), ids[near][order], exact[order]))
                 if found:
                     a, b, c = map(np.concatenate, zip(*found))
@@ -174,13 +178,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     placed = good.where(F.size("embedding") == sizes["n"]).mapInPandas(
         place, "curve long, key long, vec_id long, asks boolean, vector binary"
     )
-    # Range partitions of (curve, key) are the blocks; storing them fixes their borders.
-    blocks = stored(
-        placed.repartitionByRange(CURVES * n_blocks, "curve", "key", "vec_id").withColumn(
-            "block", F.spark_partition_id().cast("long")
-        ),
-        "curve-blocks",
-    )
+    # Every curve orders the same vectors, so a place on it follows from the place in all.
+    ordered = with_position(placed, [F.col("curve"), F.col("key"), F.col("vec_id")], partitions=CURVES * n_blocks)
+    place_on_curve = F.col("position") - 1 - F.col("curve") * total
+    blocks = ordered.withColumn("block", F.floor(place_on_curve / BLOCK_ROWS)).drop("position")
     packed = stored(_packed(blocks, ["curve", "block"], "ids", "vectors"), "packed-blocks")
     asking = blocks.where("asks").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, n_blocks // 64))))
     by_block = _packed(asking, ["curve", "block", "part"], "q_ids", "q_vectors")
@@ -190,9 +191,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         "block", F.col("block") + F.col("step")
     )
     found_schema = "query_id long, vec_id long, score double"
-    near = window.join(packed, ["curve", "block"]).select("q_ids", "q_vectors", "ids", "vectors").mapInPandas(
-        _score_batches(k), found_schema
-    )
+    near = window.join(packed, ["curve", "block"]).select(
+        "q_ids", "q_vectors", F.lit(None).cast("binary").alias("floors"), "ids", "vectors"
+    ).mapInPandas(_score_batches(k), found_schema)
     near = stored(_top(near.distinct(), k), "curve-windows")
 
     # 2. The blocks beyond the windows that may still hold something above the floor.
@@ -230,16 +231,21 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
                 for j in np.flatnonzero(may.any(axis=0)):
                     hit = part[may[:, j]]
                     yield pd.DataFrame(
-                        {"block": [ids[j]], "q_ids": [hit["vec_id"].to_numpy("<i8").tobytes()], "q_vectors": [b"".join(hit["vector"])]}
+                        {
+                            "block": [ids[j]],
+                            "q_ids": [hit["vec_id"].to_numpy("<i8").tobytes()],
+                            "q_vectors": [b"".join(hit["vector"])],
+                            "floors": [hit["floor"].to_numpy("<f8").tobytes()],
+                        }
                     )
 
     seekers = blocks.where("asks and curve = 0").join(
         floors.withColumnRenamed("query_id", "vec_id"), "vec_id", "left"
     ).select("vec_id", "vector", "block", F.coalesce("floor", F.lit(float("-inf"))).alias("floor"))
     more = (
-        seekers.mapInPandas(visits, "block long, q_ids binary, q_vectors binary")
+        seekers.mapInPandas(visits, "block long, q_ids binary, q_vectors binary, floors binary")
         .join(first_curve, "block")
-        .select("q_ids", "q_vectors", "ids", "vectors")
+        .select("q_ids", "q_vectors", "floors", "ids", "vectors")
         .mapInPandas(_score_batches(k), found_schema)
     )
     return _top(near.select("query_id", "vec_id", "score").unionByName(more).distinct(), k)
