@@ -10,7 +10,8 @@ comparing all documents:
   cell are only ordered less well.
 * **Filters.** Pairs that meet on such a shingle are dropped if their sizes differ
   too much, if too few shingles follow the shared one, or if small histograms of
-  both sets show that the rest can't overlap enough.
+  both sets show that the rest can't overlap enough. In the second meeting an odd
+  sketch does that within the join (Mitzenmacher and others, 2014).
   A finer outline of both sets, one byte for each shingle, drops most of the rest.
 * **Verify once.** Different pairs that remain are checked on the whole sets.
 
@@ -42,6 +43,7 @@ PERCENT = 80
 _CELL_BITS = 18
 _SLICES = 64
 _BAND_BITS = 6
+_ODD_BITS = 8
 
 
 def shingle_sets(texts) -> Iterator[np.ndarray]:
@@ -87,6 +89,16 @@ def _histogram(shingles: np.ndarray) -> np.ndarray:
     return np.bincount((shingles >> np.uint64(64 - _BAND_BITS)).astype(np.int64), minlength=1 << _BAND_BITS)
 
 
+def _odd_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Four numbers whose bits tell which of 256 fixed parts of a set have an odd size.
+
+    Two sets differ in at least as many shingles as their sketches do in bits.
+    """
+    parts = (shingles >> np.uint64(64 - _ODD_BITS)).astype(np.int64)
+    odd = np.bincount(parts, minlength=1 << _ODD_BITS).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64)
+
+
 def _outline(shingles: np.ndarray) -> bytes:
     """Sizes of the parts of a set when it is cut into about as many as it has shingles."""
     bits = max(1, int(len(shingles)).bit_length())
@@ -117,6 +129,12 @@ def _may_link(a: Column, b: Column) -> Column:
     return (small * 100 >= large * PERCENT) & _enough(left, a["n"], b["n"])
 
 
+def _sketches_allow(a: Column, b: Column) -> Column:
+    """Whether the odd sketches of two nodes leave room for enough overlap."""
+    apart = sum((F.bit_count(a["odd"][i].bitwiseXOR(b["odd"][i])) for i in range(4)), F.lit(0))
+    return _enough((a["n"] + b["n"] - apart) / 2, a["n"], b["n"])
+
+
 def _suffix_filter(pairs: DataFrame, described: DataFrame) -> DataFrame:
     """Drop pairs whose histograms leave too little room for an overlap."""
     a = described.select(F.col("doc_id").alias("a"), F.col("bands").alias("ba"), F.col("n").alias("na"))
@@ -166,7 +184,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             for shingles in shingle_sets(batch["text"]):
                 n = len(shingles)
                 if not n:
-                    rows.append((0, 0, None, None, None))
+                    rows.append((0, 0, None, None, None, None))
                     continue
                 signature, first = _signature(shingles), None
                 if signature not in seen:
@@ -174,16 +192,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     level = levels.value[(shingles >> np.uint64(64 - _CELL_BITS)).astype(np.int64)]
                     prefix = n - -(-n * PERCENT // 100) + 1
                     first = shingles[np.argsort(level, kind="stable")[:prefix]].astype(np.int64)
-                rows.append((signature, n, _histogram(shingles), _outline(shingles), first))
-            yield pd.DataFrame(rows, columns=["signature", "n", "bands", "outline", "prefix"]).assign(
-                doc_id=batch["doc_id"].to_numpy()
-            )[["doc_id", "signature", "n", "bands", "outline", "prefix"]]
+                rows.append((signature, n, _histogram(shingles), _odd_sketch(shingles), _outline(shingles), first))
+            columns = ["signature", "n", "bands", "odd", "outline", "prefix"]
+            yield pd.DataFrame(rows, columns=columns).assign(doc_id=batch["doc_id"].to_numpy())[["doc_id", *columns]]
 
     described = stored(
-        docs.mapInPandas(describe, "doc_id long, signature long, n int, bands array<int>, outline binary, prefix array<long>"), "shingle-prefixes"
+        docs.mapInPandas(
+            describe,
+            "doc_id long, signature long, n int, bands array<int>, odd array<long>, outline binary, prefix array<long>",
+        ),
+        "shingle-prefixes",
     )
     # A node is a set, named by its smallest document.
-    nodes = described.where("n > 0").groupBy("signature", "n").agg(F.min("doc_id").alias("node"))
+    nodes = described.where("n > 0").groupBy("signature", "n").agg(
+        F.min("doc_id").alias("node"), F.first("odd").alias("odd")
+    )
 
     prefixes = described.where("prefix is not null").select(
         F.struct("n", "signature").alias("s"), F.posexplode("prefix").alias("at", "shingle")
@@ -206,14 +229,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Only nodes of different components have to meet again.
     named = (
         met.select("shingle", "x")
-        .join(nodes.select(F.struct("n", "signature").alias("key"), "node"), name(F.col("x")) == F.col("key"))
+        .join(nodes.select(F.struct("n", "signature").alias("key"), "node", "odd"), name(F.col("x")) == F.col("key"))
         .join(groups, "node", "left")
-        .select("shingle", "x", F.coalesce("component", "node").alias("part"))
+        .select("shingle", F.col("x").withField("odd", F.col("odd")).alias("x"), F.coalesce("component", "node").alias("part"))
     )
     mixed_groups = named.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     open_rows = stored(named.join(mixed_groups.select("shingle"), "shingle"), "open-groups")
     other = open_rows.select("shingle", F.col("x").alias("y"), F.col("part").alias("other"))
-    missed = _links_of(open_rows.join(other, "shingle").where("part < other").select("x", "y"), docs, described, nodes)
+    x, y = F.col("x"), F.col("y")
+    again = open_rows.join(other, "shingle").where((F.col("part") < F.col("other")) & _may_link(x, y) & _sketches_allow(x, y))
+    missed = _links_of(again.select("x", "y"), docs, described, nodes)
     found = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
     groups = components(found.unionByName(missed))
 
