@@ -15,9 +15,10 @@ comparing all documents:
   A finer outline of both sets, one byte for each shingle, drops most of the rest.
 * **Verify once.** Different pairs that remain are checked on the whole sets.
 
-Equal sets are one node. Within a shingle's group the nodes first meet only the one
-before them in order of size and the group's first, which ties large groups of copies
-together with a linear number of pairs. After that, only nodes that are still in
+Equal sets are one node. Within a shingle's group the nodes first meet only the group's
+first, the one before them in order of size and the one before them in a random order,
+another for each shingle, which ties large groups of near copies together with a linear
+number of pairs. After that, only nodes that are still in
 different components need to meet. No group is cut short.
 """
 
@@ -212,6 +213,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.struct("n", "signature").alias("s"), F.posexplode("prefix").alias("at", "shingle")
     ).select("shingle", F.struct("s.n", "s.signature", "at").alias("x"))
     by_size = Window.partitionBy("shingle").orderBy("x")
+    by_chance = Window.partitionBy("shingle").orderBy(F.xxhash64("shingle", "x.signature", "x.n"))
     whole = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     name = lambda x: F.struct(x["n"].alias("n"), x["signature"].alias("signature"))
     met = stored(
@@ -220,10 +222,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .where(name(F.col("first")) != name(F.col("last")))
         .withColumn("before", F.lag("x").over(by_size))
         .where("before is null or before.signature != x.signature or before.n != x.n")
-        .select("shingle", "x", "first", "before"),
+        .withColumn("any", F.lag("x").over(by_chance))
+        .select("shingle", "x", "first", "before", "any"),
         "shared-shingles",
     )
-    linked = _links_of(met.select("x", F.explode(F.array("first", "before")).alias("y")), docs, described, nodes)
+    linked = _links_of(met.select("x", F.explode(F.array("first", "before", "any")).alias("y")), docs, described, nodes)
     groups = stored(components(linked), "first-components")
 
     # Only nodes of different components have to meet again.
