@@ -199,6 +199,7 @@ def json_row(columns: list[str]) -> Column:
 
 
 def arrival_folder(source_file: str | Column) -> Column:
-    """The hour folder a file arrived in: its path up to the third ``/``."""
+    """The folder a file arrived in: feed, day and hour, or fewer if it lies less deep."""
     parts = F.split(col(source_file), "/")
-    return F.array_join(F.slice(parts, 1, 3), "/")
+    depth = F.greatest(F.lit(1), F.least(F.lit(3), F.size(parts) - 1))
+    return F.array_join(F.slice(parts, F.lit(1), depth), "/")

@@ -91,7 +91,7 @@ def generate_fact_files(
         n, units, as_of, seed,
     )
     root = run_folder(spark, "fact-files")
-    batch = f"batch-{cursor['transaction_id']}"
+    batch = f"batch-{cursor['transaction_id']:012d}"  # names sort in the order of arrival
     files.write_ndjson(sales, f"{root}/transactions/{batch}")
     written = spark.read.schema(
         "transaction_id string, product_id string, timestamp string, quantity int, "

@@ -9,6 +9,8 @@ came from), which downstream landing uses as its arrival order.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +35,12 @@ def fact_file_stream(
     fmt: str = "parquet",
     max_files: int | None = None,
 ) -> DataFrame:
-    """Tail a folder of fact files (fields plus ``source_file``) as a stream."""
+    """Tail a folder of fact files as a stream.
+
+    Rows carry ``source_file``: for ``json`` the file's own path, else a field in it.
+    """
+    if fmt == "json":
+        return ndjson_stream(spark, path, fact.file_schema, max_files)
     schema = T.StructType([*fact.file_schema.fields, T.StructField("source_file", T.StringType())])
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files:
@@ -44,14 +51,19 @@ def fact_file_stream(
 def ndjson_stream(
     spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None
 ) -> DataFrame:
-    """Tail NDJSON files with a declared schema; bad values become NULL.
+    """Tail NDJSON files, in subfolders too, with a declared schema; bad values become NULL.
 
-    Adds ``source_file``, the path of the file each row came from.
+    Adds ``source_file``, the path of each row's file from the feed's folder on, such as
+    ``transactions/2024-01-31/05/sales.json`` for the folder ``.../transactions``.
     """
-    reader = spark.readStream.schema(schema).option("mode", "PERMISSIVE")
+    root = quote(path.split("://")[-1].removeprefix("file:").rstrip("/"))
+    below_root = F.substring_index(F.col("_metadata.file_path"), f"{root}/", -1)
+    reader = spark.readStream.schema(schema).option("mode", "PERMISSIVE").option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.json(path).withColumn("source_file", F.col("_metadata.file_path"))
+    return reader.json(path).withColumn(
+        "source_file", F.concat(F.lit(root.rsplit("/", 1)[-1] + "/"), below_root)
+    )
 
 
 def publish(

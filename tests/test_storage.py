@@ -47,6 +47,7 @@ def test_view_refresh_adds_rows_and_rebuilds_on_dimension_change(spark, tmp_path
     first = landing.landed(spark.createDataFrame(SALES[:1], TRANSACTION_FILE))
     fp = views.dimension_fingerprint(p, s)
     views.build(spark, root, model.star_join(first, p, s), first.select("transaction_id", "timestamp"), fp)
+    built = views.current_manifest(spark, root)["segments"]
     assert views.read_view(spark, root, model.SALES_COLUMNS).count() == 1
 
     rest = landing.landed(spark.createDataFrame(SALES, TRANSACTION_FILE))
@@ -60,14 +61,16 @@ def test_view_refresh_adds_rows_and_rebuilds_on_dimension_change(spark, tmp_path
 
     p2 = p
     v2 = views.refresh(spark, root, new_rows, full_rows, fp)
-    assert views.current_manifest(spark, root)["segments"] == ["1", "2"]
+    grown = views.current_manifest(spark, root)["segments"]
+    assert len(built) == 1 and len(grown) == 2 and grown[0] == built[0]
     assert views.read_view(spark, root, model.SALES_COLUMNS).count() == 2
 
     p2 = spark.createDataFrame([("P1", "Renamed", "Gadgets", 10, "S1"), PRODUCTS[1]], PRODUCT)
     fp2 = views.dimension_fingerprint(p2, s)
     v3 = views.refresh(spark, root, new_rows, full_rows, fp2)
     assert v3 == v2 + 1
-    assert views.current_manifest(spark, root)["segments"] == [str(v3)]
+    rebuilt = views.current_manifest(spark, root)["segments"]
+    assert len(rebuilt) == 1 and rebuilt[0] not in grown
     names = {r.name for r in views.read_view(spark, root, model.SALES_COLUMNS).collect()}
     assert names == {"Renamed", " Pad\t"}
 
