@@ -119,6 +119,21 @@ def test_pages_without_an_article_lose_what_their_host_repeats(spark):
     assert got == {0: "story0 of the day0", 1: "story1 of the day1", 2: "story2 of the day2", 7: "", 8: "", 9: f"{notice} & more now"}
 
 
+def main_blocks(html):
+    return " ".join(text for kind, text in html_text.page_blocks(html) if kind == "kept")
+
+
+def test_pages_may_leave_out_end_tags():
+    story = "<article><p>One<p>two</article>"
+    assert main_blocks(f"<html><head><title>t</title><body>{story}") == "One two"
+    assert main_blocks(f"<head><meta charset=utf-8><title>t</title>{story}") == "One two"
+    assert html_text.page_blocks("<title>t</title><p>One") == [("open", "One")]
+    assert main_blocks(f"<body><nav><ul>{'<li><a href=x>menu</a>' * 300}</ul></nav>{story}") == "One two"
+    assert main_blocks("<main><ul><li class=ad>buy<li>One</ul><table><tr><td class=ad>buy<td>two<tr><td>three</table></main>") == "One two three"
+    assert main_blocks(f"<a class=ad><div>buy</a></div>{story}") == "One two"
+    assert main_blocks(f"<div><button>save<button>send</button>{story}</div>") == "One two"
+
+
 def test_nearest_matches_brute_force(spark):
     random = np.random.default_rng(1)
     x = random.standard_normal((300, 8)).round(3)
