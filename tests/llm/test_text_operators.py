@@ -134,6 +134,15 @@ def test_pages_may_leave_out_end_tags():
     assert main_blocks(f"<div><button>save<button>send</button>{story}</div>") == "One two"
 
 
+def test_names_of_wrappers_never_hide_an_article():
+    story = "<h1>One</h1><p>two</p>"
+    assert main_blocks(f'<div class="content-sidebar-wrap"><main>{story}</main></div>') == "One two"
+    assert main_blocks(f'<div class="site sidebar"><div id="widget"><article>{story}</article></div></div>') == "One two"
+    assert main_blocks(f'<article class="post social category-social">{story}</article>') == "One two"
+    assert main_blocks(f'<form id="page"><article>{story}<form>mail</form><p class="Share">send</article></form>') == "One two"
+    assert html_text.page_blocks("<p>One<div class='big ad'>buy</div>") == [("open", "One"), ("dropped", "buy")]
+
+
 def test_nearest_matches_brute_force(spark):
     random = np.random.default_rng(1)
     x = random.standard_normal((300, 8)).round(3)
