@@ -143,6 +143,21 @@ def test_names_of_wrappers_never_hide_an_article():
     assert html_text.page_blocks("<p>One<div class='big ad'>buy</div>") == [("open", "One"), ("dropped", "buy")]
 
 
+def test_copies_and_chance_repeats_on_a_host_stay_whole(spark):
+    notice = "please read the house rules before you write anything here"
+    menu = "home news sport weather travel food books music film art games"
+    phrase = "it was the best of times and the worst of times"
+    own = {i: f"story{i} told on day{i}" for i in range(60)}
+    own |= {i: f"{own[i]} {phrase}" for i in range(5)}
+    pages = [(i, f"http://h.test/{i}", f"<nav>{menu}</nav><p>{notice}</p><p>{text}</p>") for i, text in own.items()]
+    long = " ".join(f"w{i}" for i in range(30))
+    pages += [(100 + i, f"http://two.test/{i}", f"<p>{long}</p>") for i in range(4)]
+    pages += [(110, "http://two.test/print", f"<p>to print</p><p>{long}</p>")]
+    pages += [(200 + i, f"/{i}", f"<p>{long} {i}</p>") for i in range(4)]
+    got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == own | {100 + i: long for i in range(4)} | {110: f"to print {long}"} | {200 + i: f"{long} {i}" for i in range(4)}
+
+
 def test_nearest_matches_brute_force(spark):
     random = np.random.default_rng(1)
     x = random.standard_normal((300, 8)).round(3)
