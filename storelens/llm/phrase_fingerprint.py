@@ -6,14 +6,17 @@ phrase. Texts that share passages build the same phrases. The fingerprint keeps
 the ``SIZE`` smallest hashes of the phrase set, and two fingerprints estimate the
 overlap of the two sets (exactly, when both have at most ``SIZE`` phrases).
 
-Equal texts have equal fingerprints. White space only separates words; a run of
-over ``LONGEST_WORD`` characters without any is cut into words of that length. A
-NULL or empty text has the empty fingerprint, which is wholly like another empty
+Scripts that put no space between words (Chinese, Japanese, Thai and the like) and runs
+of over ``LONGEST_WORD`` characters without white space are parsed character by
+character, so that an edit only changes the phrases near it.
+
+Equal texts have equal fingerprints. White space only separates words. A NULL or empty text has the empty fingerprint, which is wholly like another empty
 one and unlike any other.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,23 +26,32 @@ from pyspark.sql.types import DoubleType, StringType
 
 SIZE = 64
 LONGEST_WORD = 64
+# Thai, Lao, Tibetan, Burmese, Khmer, kana, bopomofo and Chinese characters.
+_UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u312f\u31a0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+_ANY_UNSPACED = re.compile(f"[{_UNSPACED}]")
+_UNITS = re.compile(f"[{_UNSPACED}]|[^{_UNSPACED}]+")
+
+
+def _units(text: str) -> list[str]:
+    """The words of a text, and the characters of what isn't in words."""
+    words = text.split()
+    if not text.isascii() and _ANY_UNSPACED.search(text):
+        words = [unit for word in words for unit in _UNITS.findall(word)]
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    return [unit for word in words for unit in (word if len(word) > LONGEST_WORD else (word,))]
 
 
 def phrases(text: str) -> set[str]:
-    """The phrases an LZ78 parse of the text's words adds to its dictionary."""
+    """The phrases an LZ78 parse of the text adds to its dictionary."""
     known: set[str] = set()
     add = known.add
     phrase = ""
-    for word in text.split():
-        if len(word) > LONGEST_WORD:
-            cuts = [word[i : i + LONGEST_WORD] for i in range(0, len(word), LONGEST_WORD)]
-        else:
-            cuts = (word,)
-        for cut in cuts:
-            phrase = f"{phrase} {cut}"
-            if phrase not in known:
-                add(phrase)
-                phrase = ""
+    for unit in _units(text):
+        phrase = f"{phrase} {unit}"
+        if phrase not in known:
+            add(phrase)
+            phrase = ""
     return known  # a last phrase that is already known adds nothing
 
 

@@ -207,6 +207,17 @@ def test_fingerprints_tell_shared_text(spark):
     assert phrase_fingerprint.overlap(a, b) > 0.2 > phrase_fingerprint.overlap(a, c)
 
 
+def test_fingerprints_of_text_without_spaces_survive_an_edit():
+    random = np.random.default_rng(2)
+    for first, last, n in ((0x4E00, 0x5200, 2000), (0x0E01, 0x0E2E, 3000), (97, 122, 3000)):
+        # Made-up words that recur, written without spaces.
+        words = ["".join(map(chr, random.integers(first, last, random.integers(1, 6)))) for _ in range(400)]
+        text, other = ("".join(words[i] for i in random.zipf(1.3, n) % 400) for _ in range(2))
+        edited = text[:3] + chr(first) + text[3:]
+        a, b, c = phrase_fingerprint.signatures([text, edited, other])
+        assert phrase_fingerprint.overlap(a, b) > 0.5, (first, phrase_fingerprint.overlap(a, b), phrase_fingerprint.overlap(a, c))
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     files = [
         ("LICENSE", "Released under the MIT License."),
