@@ -6,7 +6,12 @@
 2. Only sentences with a telling word are looked at. Words are left out of the
    telling ones while those left out couldn't reach the threshold by themselves, so
    no match is lost.
-3. A file without a notice of its own takes the licence of the licence file
+3. Whole licence files and header comments are compared with the full texts of
+   licences in the same way, and count before single sentences. Here a word weighs by
+   how few of the full texts use it.
+4. Words that tell similar licences apart (lesser, affero, a version, the number of
+   clauses) have to agree, however alike the rest is.
+5. A file without a notice of its own takes the licence of the licence file
    (``LICENSE``, ``COPYING``, ...) in the nearest folder above it.
 
 Everything is a built-in DataFrame operation. The notices are a parameter of a few
@@ -19,6 +24,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from importlib import resources
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,14 +35,34 @@ from storelens.llm.storage import stored
 NOTICES: Mapping[str, Sequence[str]] = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0"],
     "MIT": ["Released under the MIT License", "Licensed under the MIT license", "SPDX-License-Identifier: MIT"],
+    "ISC": ["Released under the ISC License", "Licensed under the ISC license", "SPDX-License-Identifier: ISC"],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License", "SPDX-License-Identifier: BSD-2-Clause"],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License", "SPDX-License-Identifier: BSD-3-Clause"],
     "GPL-2.0": ["Licensed under the GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0"],
     "GPL-3.0": ["Licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0"],
+    "LGPL-2.1": ["Licensed under the GNU Lesser General Public License, version 2.1", "SPDX-License-Identifier: LGPL-2.1"],
+    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3", "SPDX-License-Identifier: LGPL-3.0"],
+    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3", "SPDX-License-Identifier: AGPL-3.0"],
     "MPL-2.0": ["This work is subject to the terms of the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "SPDX-License-Identifier: CC-BY-4.0"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "SPDX-License-Identifier: CC-BY-SA-4.0"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "SPDX-License-Identifier: CC-BY-NC-4.0"],
 }
+# What a text in lower case, with one space for each gap between words, has to hold.
+TELLING: Mapping[str, str] = {
+    "Apache-2.0": r"apache (licen[sc]e )?(version |v )?2",
+    "MIT": r"\bmit\b|permission is hereby granted free of charge",
+    "ISC": r"\bisc\b|permission to use copy modify and (or )?distribute",
+    "BSD-2-Clause": r"bsd 2 clause|redistributions in binary form",
+    "BSD-3-Clause": r"bsd 3 clause|endorse or promote",
+    "MPL-2.0": r"mozilla public licen[sc]e (version |v )?2|mpl 2",
+    "CC-BY-4.0": r"\bby 4",
+    "CC-BY-SA-4.0": r"\bby sa 4",
+    "CC-BY-NC-4.0": r"\bby nc 4",
+}
+# The first GNU licence that a text names with its version is the one it is about.
+_GNU = r"(affero |lesser |library |\b[al]?gpl |)(?:general public licen[sc]e\D{0,120}?|(?<=gpl )(?:v )?)(\d(?: 1\b)?)"
+_GNU_KINDS = {"affero ": "AGPL", "agpl ": "AGPL", "lesser ": "LGPL", "library ": "LGPL", "lgpl ": "LGPL", "": "GPL", "gpl ": "GPL"}
 THRESHOLD = 0.7
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|notice)(\.\w+)?$"
 _GAP = r"[^a-z0-9]+"
@@ -59,6 +85,82 @@ def _telling(vectors: list[dict[str, float]], threshold: float) -> list[str]:
     return sorted(telling)
 
 
+def full_texts() -> dict[str, str]:
+    """The full text of each licence that has one here, by SPDX identifier."""
+    texts = {f.name.removesuffix(".txt"): f.read_text() for f in (resources.files(__package__) / "licence_texts").iterdir()}
+    # The Affero licence differs from the GPL in its name and one section.
+    texts["AGPL-3.0"] = re.sub("(?i)GNU General", "GNU Affero General", texts["GPL-3.0"])
+    return texts
+
+
+def _agrees(licence, text) -> F.Column:
+    """Whether the words that tell ``licence`` from similar ones are in ``text``."""
+    words = F.regexp_replace(F.lower(text), _GAP, " ")
+    kinds = F.create_map(*(F.lit(x) for kind in _GNU_KINDS.items() for x in kind))
+    version = F.regexp_extract(words, _GNU, 2)
+    gnu = F.concat(kinds[F.regexp_extract(words, _GNU, 1)], F.lit("-"), F.when(version.contains(" "), F.translate(version, " ", ".")).otherwise(F.concat(version, F.lit(".0"))))
+    agrees = F.when(licence.rlike("^[AL]?GPL-"), F.coalesce(gnu == licence, F.lit(False)))
+    for name, pattern in TELLING.items():
+        found = words.rlike(pattern)
+        if name == "BSD-2-Clause":
+            found &= ~words.rlike("endorse or promote|bsd 3 clause")
+        agrees = agrees.when(licence == name, found)
+    return agrees.otherwise(True)
+
+
+def _header(text) -> F.Column:
+    """The comment that a text starts with, or NULL."""
+    start = F.ltrim(text)
+    lines = F.split(start, "\n")
+    code = F.array_position(F.transform(lines, lambda line: ~line.rlike(r"^\s*(#|//|--|;|%)")), True).cast("int")
+    return (
+        F.when(start.startswith("/*"), F.substring_index(start, "*/", 1))
+        .when(start.startswith("<!--"), F.substring_index(start, "-->", 1))
+        .when(start.rlike("^(#|//|--|;|%)"), F.array_join(F.when(code > 0, F.slice(lines, 1, code - 1)).otherwise(lines), "\n"))
+    )
+
+
+def whole_texts(files: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Licence files and header comments that are a licence's full text: ``path, licence, score``."""
+    spark = files.sparkSession
+    counts = {name: Counter(_words(text)) for name, text in full_texts().items()}
+    used = Counter(w for words in counts.values() for w in words)
+    weight = {w: math.log((len(counts) + 1) / n) for w, n in used.items()}
+    terms = []
+    for name, words in counts.items():
+        norm = math.sqrt(sum((n * weight[w]) ** 2 for w, n in words.items()))
+        terms += [(w, name, weight[w], n * weight[w] / norm) for w, n in words.items()]
+    terms = spark.createDataFrame(terms, "word string, licence string, weight double, part double")
+    is_licence = F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENCE_FILE)
+    texts = stored(
+        files.where(F.col("text").rlike("(?i)licen[sc]e|permission|redistribution"))
+        .select("path", F.when(is_licence, F.col("text")).otherwise(_header(F.col("text"))).alias("whole"))
+        .where(F.col("whole").rlike("(?i)licen[sc]e|permission|redistribution"))
+        .withColumn("id", F.sha2("whole", 256)),
+        "licence-texts",
+    )
+    different = texts.groupBy("id").agg(F.first("whole").alias("whole"))
+    weights = terms.select("word", "weight").distinct()
+    counted = (
+        different.select("id", F.explode(F.split(F.lower("whole"), _GAP)).alias("word"))
+        .where("word != ''")
+        .groupBy("id", "word")
+        .agg(F.count("*").alias("n"))
+        .join(F.broadcast(weights), "word", "left")
+        .withColumn("value", F.col("n") * F.coalesce("weight", F.lit(math.log(len(counts) + 1))))
+    )
+    norms = counted.groupBy("id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
+    alike = (
+        counted.join(F.broadcast(terms.drop("weight")), "word")
+        .groupBy("id", "licence")
+        .agg(F.sum(F.col("value") * F.col("part")).alias("dot"))
+        .join(norms, "id")
+        .select("id", "licence", F.round(F.col("dot") / F.col("norm"), 9).alias("score"))
+        .where(F.col("score") >= threshold)
+    )
+    return texts.join(alike, "id").where(_agrees(F.col("licence"), F.col("whole"))).select("path", "licence", "score")
+
+
 def notices(files: DataFrame, known: Mapping[str, Sequence[str]] = NOTICES, threshold: float = THRESHOLD) -> DataFrame:
     """The best notice in each file that has one: ``path, licence, score``.
 
@@ -108,12 +210,16 @@ def notices(files: DataFrame, known: Mapping[str, Sequence[str]] = NOTICES, thre
         .agg(F.sum(F.col("value") * F.col("part")).alias("dot"))
         .join(norms, "sentence")
         .select("sentence", "licence", F.round(F.col("dot") / F.col("norm"), 9).alias("score"))
-        .where(F.col("score") >= threshold)
+        .where((F.col("score") >= threshold) & _agrees(F.col("licence"), F.col("sentence")))
+    )
+    found = (
+        sentences.join(matched, "sentence")
+        .select("path", "licence", "score", F.lit(1).alias("part"))
+        .unionByName(whole_texts(files, threshold).withColumn("part", F.lit(0)))
     )
-    found = sentences.join(matched, "sentence").select("path", "licence", "score")
     return (
         found.groupBy("path")
-        .agg(F.min(F.struct((-F.col("score")).alias("minus"), "licence")).alias("best"))
+        .agg(F.min(F.struct("part", (-F.col("score")).alias("minus"), "licence")).alias("best"))
         .select("path", "best.licence", (-F.col("best.minus")).alias("score"))
     )
 

@@ -238,6 +238,22 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     }
 
 
+def test_full_licence_texts_and_telling_words(spark):
+    texts = licences.full_texts()
+    files = [(f"{name}/LICENSE", f"Copyright 2020 A. Body\n\n{text}") for name, text in texts.items()]
+    files += [("c/mit.c", "/*\n * " + texts["MIT"].replace("\n", "\n * ") + "*/\nint x;"), ("c/isc.py", "# " + texts["ISC"].replace("\n", "\n# ") + "\nx = 1")]
+    lines = {
+        "LGPL-3.0": "GNU Lesser General Public License, version 3",
+        "BSD-2-Clause": "BSD 2-Clause License",
+        "GPL-3.0": "SPDX-License-Identifier: GPL-3.0",
+        "LGPL-2.1": "SPDX-License-Identifier: LGPL-2.1",
+    }
+    files += [(f"line/{name}", line) for name, line in lines.items()]
+    got = {r.path: r.licence for r in licences.file_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    want = {f"{name}/LICENSE": name for name in texts} | {f"line/{name}": name for name in lines}
+    assert got == want | {"c/mit.c": "MIT", "c/isc.py": "ISC"}
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark, sf0001):
     rows = queries.scored_documents(spark, sf0001).where("held_out").toPandas()
     assert rows["score"].sum() > rows["base_score"].sum()
