@@ -23,10 +23,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of several rows with that id one stays. Rows without an id only count as repeats
+    if their texts are equal.
+    """
     groups = ngram_join.near_duplicates(docs)
     others = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(others, "doc_id", "left_anti").withColumn("_nameless", F.when(F.col("doc_id").isNull(), F.col("text")))
+    return kept.dropDuplicates(["doc_id", "_nameless"]).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

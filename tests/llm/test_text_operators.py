@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from storelens.llm import (
     html_text,
     licences,
@@ -77,6 +78,13 @@ def test_near_duplicates_match_brute_force(spark):
     }
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, text, "s", 1), (1, text, "s", 1), (2, text, "s", 1), (3, "something else", "s", 1)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_near_duplicates_of_no_documents(spark):
     assert ngram_join.near_duplicates(docs_of(spark, [])).count() == 0
 
