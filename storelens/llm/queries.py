@@ -11,8 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import html_text, log_bilinear, mixing, neighbours, ngram_join, reply_trees, toxicity
+from storelens.llm import (
+    html_text,
+    impact_search,
+    log_bilinear,
+    mixing,
+    neighbours,
+    ngram_join,
+    reply_trees,
+    sharding,
+    toxicity,
+    vector_codes,
+)
 from storelens.llm.byte_bpe import ByteBpe
+from storelens.session import run_folder
 from storelens.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -110,3 +122,33 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         F.sha2("masked", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:
+    """Shuffle all documents into shards whose lengths differ by one row at most."""
+    docs = read_table(spark, tables_dir, "documents")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8
+    written = sharding.shuffle_into_shards(docs, size, run_folder(spark, "shards"), shards)
+    text = F.col("record.text")
+    return written.select(
+        "record.doc_id",
+        (F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 8).alias("size"),
+        F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def coded_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code every vector in eight bytes, with its error and that of all vectors of its label."""
+    codes, books = vector_codes.compress(read_table(spark, tables_dir, "embeddings"))
+    return vector_codes.with_label_errors(codes).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256")
+    )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 best documents for each benchmark item, by the weights of shared terms."""
+    return impact_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
