@@ -28,6 +28,8 @@ import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import pandas_udf
 
+from storelens.llm.storage import small_batches
+
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
@@ -93,6 +95,7 @@ class ByteBpe:
     """
 
     def __init__(self, spark: SparkSession, rank_file: str):
+        small_batches(spark)
         with open(rank_file, "rb") as lines:
             shared = spark.sparkContext.broadcast(lines.read())
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.storage import stored
+from storelens.llm.storage import small_batches, stored
 
 BEST = 50
 QUERIES_AT_ONCE = 2000
@@ -181,6 +181,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = BEST) -> DataFrame:
     some thousands at a time, each time in all documents.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     items = queries.select("item_id", "text").distinct().toLocalIterator()
     out = None
     while chunk := [(r.item_id, r.text) for r in islice(items, QUERIES_AT_ONCE)]:

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm.shingles import ENDINGS, word_hashes
-from storelens.llm.storage import stored
+from storelens.llm.storage import small_batches, stored
 
 CLASSES = 256
 OWN_CLASS = CLASSES - ENDINGS  # words that are a class of their own
@@ -257,6 +257,7 @@ def scores(docs: DataFrame, learn_from: Column) -> DataFrame:
     Without training texts every word is unseen.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     texts = docs.where(learn_from).select("text")
     counts = stored(_count_values(texts, word_hashes, "word"), "word-counts")
     vocabulary = spark.sparkContext.broadcast(_vocabulary(counts, texts.count()))

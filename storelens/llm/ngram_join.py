@@ -36,7 +36,7 @@ from pyspark.sql.types import LongType
 
 from storelens.llm.components import components
 from storelens.llm.shingles import mixed, run_hashes, word_hashes
-from storelens.llm.storage import stored
+from storelens.llm.storage import small_batches, stored
 from storelens.operators.joins import small_side
 
 WORDS = 5
@@ -175,6 +175,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     document links with none. Rows that repeat a ``doc_id`` keep a row each. Other
     columns are ignored, and an empty table gives an empty result.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(docs))
 

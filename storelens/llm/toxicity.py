@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from storelens.llm.storage import small_batches
+
 MAX_LABELLED = 20_000
 SHORTEST, LONGEST = 3, 10
 MIN_DOCS = 4
@@ -75,10 +77,15 @@ def _automaton(terms: tuple[tuple[str, float], ...]) -> ahocorasick.Automaton:
 def _around(text: str, start: int) -> tuple[str, str]:
     """The word at ``start`` with the word before it, and with the word after it."""
     this = _WORD.match(text, start)
-    before = _WORD.findall(text[max(0, start - 40) : start])
-    after = _WORD.search(text, this.end(), this.end() + 40)
+    end = start
+    while end and not _WORD.match(text[end - 1]):
+        end -= 1
+    begin = end
+    while begin and _WORD.match(text[begin - 1]):
+        begin -= 1
+    after = _WORD.search(text, this.end())
     return (
-        f"{before[-1]} {this[0]}" if before else "",
+        f"{text[begin:end]} {this[0]}" if end else "",
         f"{this[0]} {after[0]}" if after else "",
     )
 
@@ -211,6 +218,7 @@ def learn(
     documents and in no toxic one are added to ``exceptions``. Without labelled
     rows of both kinds nothing matches and every score is below one half.
     """
+    small_batches(docs.sparkSession)
     picked = (
         labels.where("toxic is not null and doc_id is not null")
         .groupBy("doc_id")

@@ -265,3 +265,11 @@ def test_full_licence_texts_and_telling_words(spark):
 def test_language_model_beats_word_counts_on_held_out_texts(spark, sf0001):
     rows = queries.scored_documents(spark, sf0001).where("held_out").toPandas()
     assert rows["score"].sum() > rows["base_score"].sum()
+
+
+def test_exception_phrases_may_hold_long_words():
+    long = "w" * 60
+    terms = (("zorgle", 1.0),)
+    assert toxicity.matches(f"{long} zorgle {long}x", terms)[1] == [(f"{long} zorgle", f"zorgle {long}x")]
+    assert toxicity.matches(f"a {long} zorgle", terms, frozenset({f"{long} zorgle"}))[0] == 0
+    assert toxicity.matches("zorgle", terms)[1] == [("", "")]
