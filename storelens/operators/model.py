@@ -59,9 +59,19 @@ def star_join(
     broadcast_rows: int | None = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Landed sales joined to product and store: the nine columns of the sales view."""
+    return keyed_star_join(sales, products, stores, broadcast_rows).select(*SALES_COLUMNS)
+
+
+def keyed_star_join(
+    sales: DataFrame,
+    products: DataFrame,
+    stores: DataFrame,
+    broadcast_rows: int | None = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """The star join with the keys it joined on, by which a stored view finds a key's sales."""
     s = small_side(stores.select("store_id", "location", "size", "manager"), broadcast_rows)
     return join_product(sales, products, broadcast_rows).join(s, "store_id", "inner").select(
-        *SALES_COLUMNS
+        *SALES_COLUMNS, "product_id", "store_id"
     )
 
 

@@ -31,14 +31,11 @@ def load_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     dimensions = [(n, s, read_table(spark, tables_dir, n)) for n, s in (("products", PRODUCT), ("stores", STORE))]
     for _, schema, df in dimensions:  # all are checked before the first is replaced
         files.check_schema(df, schema)
-    counts = []
+    stored = []
     for name, schema, df in dimensions:
         table = files.overwrite_table(spark, df, schema, DATABASE, name, location)
-        counts.append(
-            spark.table(table).agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(name).alias("table_name"), "row_count")
-        )
-    return counts[0].unionByName(counts[1])
+        stored.append((name, spark.table(table).count()))
+    return spark.createDataFrame(stored, "table_name string, row_count bigint")
 
 
 def sink_day_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:

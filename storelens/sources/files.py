@@ -7,6 +7,8 @@ skip row groups on ``product_id``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,13 +124,23 @@ def overwrite_table(
     """Replace a table whole with rows of the declared schema; returns its name.
 
     The namespace is created if absent. A type mismatch raises before the old
-    table is touched.
+    table is touched. Each load writes a folder of its own and the table then
+    moves to it in one step, so whoever still reads the load before keeps its files.
     """
     check_schema(df, schema)
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     name = f"{database}.{table}"
-    df.select(*schema.names).write.mode("overwrite").saveAsTable(name)
+    base = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+    path = f"{base}/{table}/load-{uuid.uuid4().hex[:12]}"
+    df.select(*schema.names).write.parquet(path)
+    if spark.catalog.tableExists(name):
+        if [(f.name, f.dataType) for f in spark.table(name).schema] == [(f.name, f.dataType) for f in schema]:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return name
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path, "parquet", schema)
     return name
 
 

@@ -7,23 +7,31 @@ was built with. A build or refresh writes its segment first and its manifest
 last; readers take the highest committed manifest, so they see either the
 old or the new version, never a partial one.
 
-A refresh adds one segment with only the new rows. When the dimensions have
-changed since the last version the view is rebuilt in full instead, because
-old sales take on the current product and store values.
+A refresh adds one segment with only the new rows. After a reload of the
+dimensions, :func:`replace_changed` adds the rows of the changed keys anew and
+lists those keys; readers then skip the older rows of these keys. A full build
+starts over with one segment.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from storelens.operators.joins import small_side
 from storelens.sources import storage
 
 MANIFESTS = "_manifests"
 SEGMENTS = "segments"
+KEYS = "keys"
+CHANGES = "changes"
+DIMENSIONS = "dimensions"
+_MANIFEST = "version int, segments array<string>, fingerprint string, changes array<string>, schemas map<string,string>"
 
 
 def dimension_fingerprint(*dims: DataFrame) -> str:
@@ -33,14 +41,22 @@ def dimension_fingerprint(*dims: DataFrame) -> str:
     """
     parts = []
     for d in dims:
-        row = d.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.sum(F.xxhash64(*d.columns, *(F.col(c).isNull() for c in d.columns)).cast("decimal(38,0)")), F.lit(0)).alias("h"),
-        ).first()
+        row = d.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(_row_hash(d)), F.lit(0)).alias("h")).first()
         parts.append(f"{row['n']}:{row['h']}")
     return "|".join(parts)
 
 
+def _row_hash(d: DataFrame):
+    return F.xxhash64(*d.columns, *(F.col(c).isNull() for c in d.columns)).cast("decimal(38,0)")
+
+
+def changed_keys(before: DataFrame, now: DataFrame, key: str) -> DataFrame:
+    """Keys (``key``) whose rows differ between two loads of a dimension, repeated rows counted."""
+    told = lambda d, name: d.groupBy(key).agg(F.struct(F.count(F.lit(1)), F.sum(_row_hash(d))).alias(name))
+    both = told(before, "was").join(told(now.select(*before.columns), "is"), key, "full")
+    return both.where(~F.col("was").eqNullSafe(F.col("is")) & F.col(key).isNotNull()).select(F.col(key).alias("key"))
+
+
 def _manifest_versions(spark: SparkSession, root: str) -> list[int]:
     out = []
     for name in storage.list_names(spark, f"{root}/{MANIFESTS}"):
@@ -53,24 +69,30 @@ def current_manifest(spark: SparkSession, root: str) -> dict | None:
     versions = _manifest_versions(spark, root)
     if not versions:
         return None
-    row = spark.read.json(f"{root}/{MANIFESTS}/v-{versions[-1]:08d}").first()
-    return {"version": versions[-1], "segments": list(row["segments"]), "fingerprint": row["fingerprint"]}
+    row = spark.read.schema(_MANIFEST).json(f"{root}/{MANIFESTS}/v-{versions[-1]:08d}").first()
+    return {
+        "version": versions[-1],
+        "segments": list(row["segments"]),
+        "fingerprint": row["fingerprint"],
+        "changes": list(row["changes"] or []),
+        "schemas": row["schemas"] or {},
+    }
 
 
-def _publish(spark: SparkSession, root: str, version: int, segments: list[str], fingerprint: str):
-    spark.createDataFrame(
-        [(version, segments, fingerprint)], "version int, segments array<string>, fingerprint string"
-    ).coalesce(1).write.mode("errorifexists").json(f"{root}/{MANIFESTS}/v-{version:08d}")
+def _publish(spark: SparkSession, root: str, version: int, segments: list[str], fingerprint: str, changes: list[str], schemas: dict[str, str]):
+    spark.createDataFrame([(version, segments, fingerprint, changes, schemas)], _MANIFEST).coalesce(1).write.mode(
+        "errorifexists"
+    ).json(f"{root}/{MANIFESTS}/v-{version:08d}")
 
 
-KEYS = "keys"
+def _with_parts(df: DataFrame, segment: str) -> DataFrame:
+    return df.withColumn("segment", F.lit(segment)).withColumn("event_date", F.to_date("timestamp"))
 
 
 def _append(df: DataFrame, root: str, table: str, segment: str) -> bool:
     """Append one segment of a table; True when it holds any row."""
     (
-        df.withColumn("segment", F.lit(segment))
-        .withColumn("event_date", F.to_date("timestamp"))
+        _with_parts(df, segment)
         .repartitionByRange("event_date", "transaction_id")
         .write.mode("append")
         .partitionBy("segment", "event_date")
@@ -79,8 +101,26 @@ def _append(df: DataFrame, root: str, table: str, segment: str) -> bool:
     return f"segment={segment}" in storage.list_names(df.sparkSession, f"{root}/{table}")
 
 
-def _segments(spark: SparkSession, root: str, table: str, ids: list[str]) -> DataFrame:
-    return spark.read.parquet(f"{root}/{table}").where(F.col("segment").isin(ids))
+def _segments(spark: SparkSession, root: str, table: str, manifest: dict) -> DataFrame:
+    """The rows of a version's segments, with the types they were written with."""
+    schema = T.StructType.fromJson(json.loads(manifest["schemas"][table]))
+    stored = {n.removeprefix("segment=") for n in storage.list_names(spark, f"{root}/{table}")}
+    if stored.isdisjoint(manifest["segments"]):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/{table}").where(F.col("segment").isin(manifest["segments"]))
+
+
+def _without_replaced(spark: SparkSession, root: str, rows: DataFrame, manifest: dict) -> DataFrame:
+    """Leave out rows of dimension keys that changed after the row's segment was written."""
+    if not manifest["changes"]:
+        return rows
+    changes = spark.read.parquet(*[f"{root}/{CHANGES}/{c}" for c in manifest["changes"]])
+    written = F.regexp_extract("segment", r"^s(\d+)-", 1).cast("int")
+    for column in [r[0] for r in changes.select("dimension").distinct().collect()]:
+        latest = changes.where(F.col("dimension") == column).groupBy("key").agg(F.max("version").alias("changed"))
+        latest = small_side(latest)
+        rows = rows.join(latest, (F.col(column) == F.col("key")) & (written < F.col("changed")), "left_anti")
+    return rows
 
 
 def read_view(
@@ -94,27 +134,30 @@ def read_view(
 
     ``since_day`` (inclusive) and ``until_day`` (exclusive), as
     ``yyyy-MM-dd``, prune the view's day partitions before any file is read.
+    A version without rows gives an empty result of the same schema.
     """
     m = current_manifest(spark, root)
     if m is None:
         raise FileNotFoundError(f"no committed version of the view at {root}")
-    if not m["segments"]:
-        return spark.read.parquet(f"{root}/{SEGMENTS}").limit(0).select(*columns)
-    rows = _segments(spark, root, SEGMENTS, m["segments"])
+    rows = _segments(spark, root, SEGMENTS, m)
     if since_day is not None:
         rows = rows.where(F.col("event_date") >= F.lit(since_day).cast("date"))
     if until_day is not None:
         rows = rows.where(F.col("event_date") < F.lit(until_day).cast("date"))
-    return rows.select(*columns)
+    return _without_replaced(spark, root, rows, m).select(*columns)
 
 
-def _write_version(spark, root, version, rows, keys, earlier, fingerprint) -> int:
+def _write_version(spark, root, version, rows, keys, earlier, fingerprint, changes=()) -> int:
     # A name of its own for each attempt: what a failed one left is never listed.
     segment = f"s{version}-{uuid.uuid4().hex[:12]}"
     wrote_rows = _append(rows, root, SEGMENTS, segment)
-    wrote_keys = _append(keys, root, KEYS, segment)
+    wrote_keys = keys is not None and _append(keys, root, KEYS, segment)
     mine = [segment] if (wrote_rows or wrote_keys) else []
-    _publish(spark, root, version, [*earlier, *mine], fingerprint)
+    if keys is None:
+        schemas = current_manifest(spark, root)["schemas"]
+    else:
+        schemas = {SEGMENTS: _with_parts(rows, segment).schema.json(), KEYS: _with_parts(keys, segment).schema.json()}
+    _publish(spark, root, version, [*earlier, *mine], fingerprint, list(changes), schemas)
     return version
 
 
@@ -146,9 +189,37 @@ def refresh(
     m = current_manifest(spark, root)
     if m is None or m["fingerprint"] != fingerprint:
         return build(spark, root, *full_rows(), fingerprint)
-    if m["segments"]:
-        known = _segments(spark, root, KEYS, m["segments"])
-    else:
-        known = spark.read.parquet(f"{root}/{KEYS}").limit(0)
-    rows, keys = new_rows(known)
-    return _write_version(spark, root, m["version"] + 1, rows, keys, m["segments"], fingerprint)
+    rows, keys = new_rows(_segments(spark, root, KEYS, m))
+    return _write_version(spark, root, m["version"] + 1, rows, keys, m["segments"], fingerprint, m["changes"])
+
+
+def keep_dimensions(root: str, fingerprint: str, dims: dict[str, DataFrame]) -> None:
+    """Store the dimensions (by key column) that versions with ``fingerprint`` are built with."""
+    for key, d in dims.items():
+        d.write.mode("overwrite").parquet(f"{root}/{DIMENSIONS}/{_folder(fingerprint)}/{key}")
+
+
+def _folder(fingerprint: str) -> str:
+    return "".join(c if c.isalnum() or c == "-" else "_" for c in fingerprint)
+
+
+def kept_dimension(spark: SparkSession, root: str, fingerprint: str, key: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/{DIMENSIONS}/{_folder(fingerprint)}/{key}")
+
+
+def replace_changed(
+    spark: SparkSession, root: str, rows: DataFrame, changed: dict[str, DataFrame], fingerprint: str
+) -> int:
+    """Publish a version in which ``rows`` stand for all rows of the ``changed`` dimension keys.
+
+    ``changed`` maps a key column of the view to its changed values (``key``).
+    """
+    m = current_manifest(spark, root)
+    version = m["version"] + 1
+    name = f"c{version}-{uuid.uuid4().hex[:12]}"
+    listed = None
+    for column, keys in changed.items():
+        part = keys.select(F.lit(column).alias("dimension"), "key", F.lit(version).alias("version"))
+        listed = part if listed is None else listed.unionByName(part)
+    listed.write.parquet(f"{root}/{CHANGES}/{name}")
+    return _write_version(spark, root, version, rows, None, m["segments"], fingerprint, [*m["changes"], name])

@@ -85,3 +85,18 @@ def test_day_partition_replace_is_repeatable(spark, tmp_path):
     replace_day(spark, txns, table, "2024-01-02")
     replace_day(spark, txns, table, "2024-01-02")
     assert sorted(map(tuple, spark.read.parquet(table).collect())) == before
+
+
+def test_a_reload_leaves_what_readers_of_the_load_before_see(spark, tmp_path):
+    load = lambda rows: files.overwrite_table(spark, spark.createDataFrame(rows, PRODUCT), PRODUCT, "reload_db", "products", str(tmp_path))
+    before = spark.table(load(PRODUCTS))
+    now = spark.table(load(PRODUCTS[:1]))
+    assert (before.count(), now.count()) == (2, 1)
+
+
+def test_a_view_without_rows_can_be_read(spark, tmp_path):
+    p, s = spark.createDataFrame([], PRODUCT), spark.createDataFrame(STORES, STORE)
+    sales = landing.landed(spark.createDataFrame(SALES, TRANSACTION_FILE))
+    views.build(spark, str(tmp_path), model.star_join(sales, p, s), sales.select("transaction_id", "timestamp"), "f")
+    view = views.read_view(spark, str(tmp_path), model.SALES_COLUMNS, since_day="2024-01-01")
+    assert view.count() == 0 and view.schema == model.star_join(sales, p, s).schema
