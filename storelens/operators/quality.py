@@ -153,3 +153,37 @@ def split_bad_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     bad = checked.where(F.col("reason").isNotNull()).select("message_seq", "topic", "reason")
     good = checked.where(F.col("reason").isNull()).drop("reason")
     return bad, good
+
+
+def unmatched_movements(landed_sales: DataFrame, landed_movements: DataFrame) -> DataFrame:
+    """Sales and stock movements without their partner, or that disagree with it.
+
+    Sale ``T<n>`` belongs to movement ``IN<n>`` of the same time, NULL times equal. The
+    result names both records, the missing one as NULL, with ``issue``: ``no_movement``,
+    ``no_sale``, or ``differs`` for another product or store or an amount that isn't the
+    sale's negative. Ids of another form have no partner; they keep a number of their own,
+    so that they neither match nor gather in one task.
+    """
+    def side(df: DataFrame, id_col: str, prefix: str, amount: str) -> DataFrame:
+        named = F.col(id_col).startswith(prefix)
+        return df.select(
+            F.when(named, "number").otherwise(id_col).alias("kind"),
+            F.when(named, F.substr(id_col, F.lit(len(prefix) + 1))).otherwise(F.col(id_col)).alias("number"),
+            F.col("timestamp"),
+            id_col,
+            F.struct("product_id", "store_id", F.col(amount).cast("long").alias("amount")).alias("content"),
+        )
+
+    s = side(landed_sales.withColumn("quantity", -F.col("quantity").cast("long")), "transaction_id", "T", "quantity").alias("s")
+    m = side(landed_movements, "inventory_id", "IN", "quantity_change").alias("m")
+    same = (F.col("s.kind") == F.col("m.kind")) & (F.col("s.number") == F.col("m.number"))
+    issue = (
+        F.when(F.col("inventory_id").isNull(), "no_movement")
+        .when(F.col("transaction_id").isNull(), "no_sale")
+        .when(~F.col("s.content").eqNullSafe(F.col("m.content")), "differs")
+    )
+    return (
+        s.join(m, same & F.col("s.timestamp").eqNullSafe(F.col("m.timestamp")), "full")
+        .select("transaction_id", "inventory_id", F.coalesce("s.timestamp", "m.timestamp").alias("timestamp"), issue.alias("issue"))
+        .where("issue is not null")
+    )

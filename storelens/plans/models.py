@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 
 from storelens.functions.columns import parse_event_time
 from storelens.operators import landing, model, reports
+from storelens.plans import sales_view
 from storelens.plans.reports import DEFAULT_LOCATION, DEFAULT_MONTH, DEFAULT_YEAR, sources
-from storelens.schemas import PRODUCT, STORE, TRANSACTION_FILE
+from storelens.schemas import PRODUCT, STORE, TRANSACTION_FILE, TRANSACTIONS
 from storelens.session import checkpoint_root, run_folder, use_utc
-from storelens.sources import files, views
+from storelens.sources import files
 from storelens.tables import read_table
 
 DATABASE = "storelens_retail"
-LANDED_COLUMNS = [
-    "transaction_id", "product_id", "timestamp", "quantity", "unit_price", "store_id", "event_date"
-]
+LANDED = TRANSACTIONS.landed_schema
+LANDED_COLUMNS = LANDED.names
 
 
 def load_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def sink_day_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     txns, _, _ = sources(spark, tables_dir)
     path = f"{run_folder(spark, 'landed')}/transactions"
     files.write_day_partitioned(landing.with_event_date(landing.landed(txns)), path, "append")
-    return spark.read.parquet(path).select(*LANDED_COLUMNS)
+    return spark.read.schema(LANDED).parquet(path).select(*LANDED_COLUMNS)
 
 
 def sink_ndjson(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,14 +96,6 @@ def reprocess_day_partition(
     )
 
 
-def _view_rows(landed_sales: DataFrame, products: DataFrame, stores: DataFrame):
-    """(sales view rows, keys of every landed sale) for one version of the view."""
-    return (
-        model.star_join(landed_sales, products, stores),
-        landed_sales.select("transaction_id", "timestamp"),
-    )
-
-
 def build_sales_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging copies of the three sources, then the stored sales view, rebuilt in full."""
     txns, products, stores = sources(spark, tables_dir)
@@ -118,31 +110,12 @@ def build_sales_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = spark.read.parquet(f"{root}/staging/product")
     s = spark.read.parquet(f"{root}/staging/store")
     t = spark.read.parquet(f"{root}/staging/transactions")
-    fp = views.dimension_fingerprint(p, s)
     sales = landing.landed(t).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        views.build(spark, f"{root}/sales", *_view_rows(sales, p, s), fp)
+        sales_view.build(spark, f"{root}/sales", sales, p, s)
     finally:
         sales.unpersist()
-    return views.read_view(spark, f"{root}/sales", model.SALES_COLUMNS)
-
-
-def _new_sales(fresh_rows: DataFrame, products: DataFrame, stores: DataFrame):
-    """Rows to add to a stored view: landed sales whose key is not covered yet."""
-
-    def new_rows(known: DataFrame) -> tuple[DataFrame, DataFrame]:
-        fresh = landing.landed(fresh_rows)
-        days = [r[0] for r in fresh.select(F.to_date("timestamp")).distinct().collect()]
-        wanted = F.col("event_date").isin([d for d in days if d is not None])
-        if None in days:
-            wanted = wanted | F.col("event_date").isNull()
-        seen = known.where(wanted).select("transaction_id", "timestamp").distinct()
-        cond = (fresh["transaction_id"] == seen["transaction_id"]) & fresh["timestamp"].eqNullSafe(
-            seen["timestamp"]
-        )
-        return _view_rows(fresh.join(seen, cond, "left_anti"), products, stores)
-
-    return new_rows
+    return sales_view.read(spark, f"{root}/sales")
 
 
 def refresh_sales_view(
@@ -154,13 +127,9 @@ def refresh_sales_view(
     first = txns.where(folder_day <= boundary)
     rest = txns.where(~F.coalesce(folder_day <= boundary, F.lit(False)))
     root = f"{run_folder(spark, 'models')}/sales"
-    fp = views.dimension_fingerprint(products, stores)
-    views.build(spark, root, *_view_rows(landing.landed(first), products, stores), fp)
-    views.refresh(
-        spark, root, _new_sales(rest, products, stores),
-        lambda: _view_rows(landing.landed(txns), products, stores), fp,
-    )
-    return views.read_view(spark, root, model.SALES_COLUMNS)
+    sales_view.build(spark, root, landing.landed(first), products, stores)
+    sales_view.add(spark, root, landing.landed(rest), landing.landed(txns), products, stores)
+    return sales_view.read(spark, root)
 
 
 def dashboard_refresh(

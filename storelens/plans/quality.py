@@ -57,6 +57,13 @@ def sales_stock_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
     return quality.sales_stock_mismatches(sales, movements)
 
 
+def match_sales_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and stock movements that lack their partner or disagree with it."""
+    sales = landing.landed(_read(spark, tables_dir, "txns"))
+    movements = landing.landed(_read(spark, tables_dir, "inventories"), INVENTORIES)
+    return quality.unmatched_movements(sales, movements)
+
+
 def drop_null_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.drop_null_ids(_read(spark, tables_dir, "txns"))
 

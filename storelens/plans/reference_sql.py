@@ -327,6 +327,19 @@ WHERE coalesce(a.store_id, b.store_id) IS NOT NULL
   AND coalesce(a.sold, 0) <> coalesce(b.moved, 0)
 """
 
+UNMATCHED_MOVEMENTS_SQL = f"""
+WITH s AS (SELECT *, CASE WHEN starts_with(transaction_id, 'T') THEN transaction_id[2:] END AS n FROM ({LANDED_SALES})),
+m AS (SELECT *, CASE WHEN starts_with(inventory_id, 'IN') THEN inventory_id[3:] END AS n FROM ({LANDED_MOVEMENTS})),
+pairs AS (
+    SELECT transaction_id, inventory_id, coalesce(s.timestamp, m.timestamp) AS timestamp,
+           CASE WHEN inventory_id IS NULL THEN 'no_movement' WHEN transaction_id IS NULL THEN 'no_sale'
+                WHEN s.product_id IS DISTINCT FROM m.product_id OR s.store_id IS DISTINCT FROM m.store_id
+                     OR quantity IS DISTINCT FROM -quantity_change THEN 'differs' END AS issue
+    FROM s FULL OUTER JOIN m ON s.n = m.n AND s.timestamp IS NOT DISTINCT FROM m.timestamp
+)
+SELECT * FROM pairs WHERE issue IS NOT NULL
+"""
+
 DROP_NULL_IDS_SQL = "SELECT * FROM txns WHERE transaction_id IS NOT NULL"
 
 DROP_FUTURE_EVENTS_SQL = f"""

@@ -118,6 +118,13 @@ class Fact:
         rest = [c for c in names if c not in (self.id_col, "product_id", "timestamp")]
         return [self.id_col, "product_id", "timestamp", *rest]
 
+    @property
+    def landed_schema(self) -> T.StructType:
+        """The landed table: the time as a timestamp, and the day it belongs to."""
+        types = {f.name: f.dataType for f in self.file_schema.fields} | {"timestamp": T.TimestampType()}
+        fields = [T.StructField(c, types[c]) for c in self.landed_columns]
+        return T.StructType([*fields, T.StructField("event_date", T.DateType())])
+
     @property
     def topic_attribute(self) -> dict[str, str]:
         """Record field -> attribute name (the time is ``event_timestamp``)."""

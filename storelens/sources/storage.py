@@ -6,7 +6,7 @@ here deletes data.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -45,3 +45,35 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return None
     rows = spark.read.text(path).limit(1).collect()
     return rows[0][0] if rows else None
+
+
+# -- versions: whole copies of a small table, of which readers take the newest --------
+
+def version_path(path: str, version: int) -> str:
+    return f"{path}/v-{version:08d}"
+
+
+def committed_version(spark: SparkSession, path: str) -> int | None:
+    """Number of the newest version under ``path`` whose write finished."""
+    for name in reversed(list_names(spark, path)):
+        if name.startswith("v-") and is_committed(spark, f"{path}/{name}"):
+            return int(name[2:])
+    return None
+
+
+def next_version(spark: SparkSession, path: str) -> int:
+    """A number above all in use, those of failed writes too."""
+    return 1 + max([int(n[2:]) for n in list_names(spark, path) if n.startswith("v-")], default=0)
+
+
+def publish(df: DataFrame, path: str) -> int:
+    """Write ``df`` as the next version; readers see it whole or not at all."""
+    version = next_version(df.sparkSession, path)
+    df.write.mode("errorifexists").parquet(version_path(path, version))
+    return version
+
+
+def newest(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest version under ``path``, or None before the first."""
+    version = committed_version(spark, path)
+    return None if version is None else spark.read.parquet(version_path(path, version))

@@ -57,21 +57,13 @@ def changed_keys(before: DataFrame, now: DataFrame, key: str) -> DataFrame:
     return both.where(~F.col("was").eqNullSafe(F.col("is")) & F.col(key).isNotNull()).select(F.col(key).alias("key"))
 
 
-def _manifest_versions(spark: SparkSession, root: str) -> list[int]:
-    out = []
-    for name in storage.list_names(spark, f"{root}/{MANIFESTS}"):
-        if name.startswith("v-") and storage.is_committed(spark, f"{root}/{MANIFESTS}/{name}"):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
 def current_manifest(spark: SparkSession, root: str) -> dict | None:
-    versions = _manifest_versions(spark, root)
-    if not versions:
+    version = storage.committed_version(spark, f"{root}/{MANIFESTS}")
+    if version is None:
         return None
-    row = spark.read.schema(_MANIFEST).json(f"{root}/{MANIFESTS}/v-{versions[-1]:08d}").first()
+    row = spark.read.schema(_MANIFEST).json(storage.version_path(f"{root}/{MANIFESTS}", version)).first()
     return {
-        "version": versions[-1],
+        "version": version,
         "segments": list(row["segments"]),
         "fingerprint": row["fingerprint"],
         "changes": list(row["changes"] or []),
@@ -82,7 +74,7 @@ def current_manifest(spark: SparkSession, root: str) -> dict | None:
 def _publish(spark: SparkSession, root: str, version: int, segments: list[str], fingerprint: str, changes: list[str], schemas: dict[str, str]):
     spark.createDataFrame([(version, segments, fingerprint, changes, schemas)], _MANIFEST).coalesce(1).write.mode(
         "errorifexists"
-    ).json(f"{root}/{MANIFESTS}/v-{version:08d}")
+    ).json(storage.version_path(f"{root}/{MANIFESTS}", version))
 
 
 def _with_parts(df: DataFrame, segment: str) -> DataFrame:
@@ -169,8 +161,7 @@ def build(
     ``keys`` are the keys of every landed row the version covers, including
     rows the view itself drops, so a refresh can tell which rows are new.
     """
-    m = current_manifest(spark, root)
-    version = 1 if m is None else m["version"] + 1
+    version = storage.next_version(spark, f"{root}/{MANIFESTS}")
     return _write_version(spark, root, version, rows, keys, [], fingerprint)
 
 
@@ -190,21 +181,22 @@ def refresh(
     if m is None or m["fingerprint"] != fingerprint:
         return build(spark, root, *full_rows(), fingerprint)
     rows, keys = new_rows(_segments(spark, root, KEYS, m))
-    return _write_version(spark, root, m["version"] + 1, rows, keys, m["segments"], fingerprint, m["changes"])
+    version = storage.next_version(spark, f"{root}/{MANIFESTS}")
+    return _write_version(spark, root, version, rows, keys, m["segments"], fingerprint, m["changes"])
 
 
 def keep_dimensions(root: str, fingerprint: str, dims: dict[str, DataFrame]) -> None:
     """Store the dimensions (by key column) that versions with ``fingerprint`` are built with."""
     for key, d in dims.items():
-        d.write.mode("overwrite").parquet(f"{root}/{DIMENSIONS}/{_folder(fingerprint)}/{key}")
+        storage.publish(d, _kept(root, fingerprint, key))
 
 
-def _folder(fingerprint: str) -> str:
-    return "".join(c if c.isalnum() or c == "-" else "_" for c in fingerprint)
+def _kept(root: str, fingerprint: str, key: str) -> str:
+    return f"{root}/{DIMENSIONS}/{''.join(c if c.isalnum() or c == '-' else '_' for c in fingerprint)}/{key}"
 
 
-def kept_dimension(spark: SparkSession, root: str, fingerprint: str, key: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/{DIMENSIONS}/{_folder(fingerprint)}/{key}")
+def kept_dimension(spark: SparkSession, root: str, fingerprint: str, key: str) -> DataFrame | None:
+    return storage.newest(spark, _kept(root, fingerprint, key))
 
 
 def replace_changed(
@@ -215,7 +207,7 @@ def replace_changed(
     ``changed`` maps a key column of the view to its changed values (``key``).
     """
     m = current_manifest(spark, root)
-    version = m["version"] + 1
+    version = storage.next_version(spark, f"{root}/{MANIFESTS}")
     name = f"c{version}-{uuid.uuid4().hex[:12]}"
     listed = None
     for column, keys in changed.items():

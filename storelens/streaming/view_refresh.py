@@ -4,40 +4,19 @@ A stream-static join: the stream tails the landed table's files, and each
 micro-batch adds the rows whose key the view does not cover yet, joined to
 the current dimensions. The landed table replaces a replayed batch's files,
 so a key can arrive twice; the key check makes that harmless. When the
-dimensions change, the next batch rebuilds the view in full from the landed
-table. Run it with ``availableNow`` after each landing run, or on a timer.
+dimensions change, the next batch first joins the changed products and stores
+anew. Run it with ``availableNow`` after each landing run, or on a timer.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storelens.operators import model
+from storelens.plans import sales_view
 from storelens.schemas import TRANSACTIONS
-from storelens.sources import views
 
-LANDED_SALES = T.StructType(
-    [
-        T.StructField("transaction_id", T.StringType()),
-        T.StructField("product_id", T.StringType()),
-        T.StructField("timestamp", T.TimestampType()),
-        T.StructField("quantity", T.IntegerType()),
-        T.StructField("unit_price", T.IntegerType()),
-        T.StructField("store_id", T.StringType()),
-        T.StructField("event_date", T.DateType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-
-
-def _covered(fresh: DataFrame, known: DataFrame) -> DataFrame:
-    days = [r[0] for r in fresh.select(F.to_date("timestamp")).distinct().collect()]
-    wanted = F.col("event_date").isin([d for d in days if d is not None])
-    if None in days:
-        wanted = wanted | F.col("event_date").isNull()
-    return known.where(wanted).select("transaction_id", "timestamp").distinct()
+LANDED_SALES = T.StructType([*TRANSACTIONS.landed_schema.fields, T.StructField("batch_id", T.LongType())])
 
 
 def refresh_batch(
@@ -47,27 +26,12 @@ def refresh_batch(
     products: DataFrame,
     stores: DataFrame,
 ) -> None:
-    """Add one micro-batch of landed sales to the view (or rebuild it)."""
+    """Add one micro-batch of landed sales to the view, after following a reload."""
     spark = batch.sparkSession
-    fp = views.dimension_fingerprint(products, stores)
     cols = TRANSACTIONS.landed_columns
-    fresh = batch.select(*cols).dropDuplicates(["transaction_id", "timestamp"])
-
-    def new_rows(known: DataFrame):
-        seen = _covered(fresh, known)
-        cond = (fresh["transaction_id"] == seen["transaction_id"]) & fresh[
-            "timestamp"
-        ].eqNullSafe(seen["timestamp"])
-        add = fresh.join(seen, cond, "left_anti")
-        return model.star_join(add, products, stores), add.select("transaction_id", "timestamp")
-
-    def full_rows():
-        landed = spark.read.parquet(landed_path).select(*cols)
-        return model.star_join(landed, products, stores), landed.select(
-            "transaction_id", "timestamp"
-        )
-
-    views.refresh(spark, view_root, new_rows, full_rows, fp)
+    fresh = batch.select(*cols).dropDuplicates(sales_view.KEY)
+    landed = spark.read.schema(LANDED_SALES).parquet(landed_path).select(*cols)
+    sales_view.add(spark, view_root, fresh, landed, products, stores)
 
 
 def start_view_refresh(

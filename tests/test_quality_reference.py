@@ -14,6 +14,7 @@ CASES = [
     (quality.reused_transaction_ids, ref.REUSED_TRANSACTION_IDS_SQL),
     (quality.stock_net_change, ref.STOCK_NET_CHANGE_SQL),
     (quality.sales_stock_reconciliation, ref.SALES_STOCK_RECONCILIATION_SQL),
+    (quality.match_sales_movements, ref.UNMATCHED_MOVEMENTS_SQL),
     (quality.drop_null_ids, ref.DROP_NULL_IDS_SQL),
     (quality.drop_future_events, ref.DROP_FUTURE_EVENTS_SQL),
     (quality.inventory_from_sales, ref.INVENTORY_FROM_SALES_SQL),
