@@ -150,11 +150,6 @@ def id_number(c: str | Column, prefix: str) -> Column:
 
 # -- envelope pieces --------------------------------------------------------
 
-def as_text(c: str | Column, is_time: bool = False) -> Column:
-    """A field value as the text carried on the topic."""
-    return format_event_time(c) if is_time else col(c).cast("string")
-
-
 def payload_text(fields: list[tuple[str, Column]]) -> Column:
     """``{k -> v, ...}`` map text of a record as UTF-8 bytes; NULL values read ``null``."""
     parts = [F.concat(F.lit(f"{k} -> "), F.coalesce(v, F.lit("null"))) for k, v in fields]
@@ -189,10 +184,6 @@ def is_number_text(text: str | Column) -> Column:
     return col(text).rlike(r"^-?[0-9]+(\.[0-9]+)?\z")
 
 
-def is_event_time_text(text: str | Column) -> Column:
-    return parse_event_time(text).isNotNull()
-
-
 def json_row(columns: list[str]) -> Column:
     """A flat record as one JSON object, NULL fields written as ``null``."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

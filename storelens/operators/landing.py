@@ -130,25 +130,3 @@ def mark_late(rows: DataFrame, marks: DataFrame, unit: str, materialize: bool =
     return rows.join(small_side(marks), unit, "left").withColumn(
         "is_late", F.coalesce(ts.isNotNull() & wm.isNotNull() & (ts <= wm), F.lit(False))
     )
-
-
-def land_in_arrival_order(
-    df: DataFrame,
-    fact: Fact,
-    unit: str,
-    delay_seconds: int = WATERMARK_DELAY_SECONDS,
-    keep: tuple[str, ...] = (),
-) -> tuple[DataFrame, DataFrame]:
-    """Land raw rows that arrived in ``unit`` order: (landed rows, late rows).
-
-    ``df`` holds the raw fact fields and the ``unit`` column. Rows with a
-    NULL id drop first and never count towards the watermark.
-    """
-    cols = [*fact.landed_columns, unit, *keep]
-    rows = drop_null_ids(df, fact).select(
-        *[parse_event_time(c).alias(c) if c == "timestamp" else F.col(c) for c in cols]
-    )
-    marked = mark_late(rows, unit_watermarks(unit_maxima(rows, unit), unit, delay_seconds), unit)
-    kept = dedup_by_key(marked.where(~F.col("is_late")), fact)
-    late = marked.where(F.col("is_late"))
-    return kept.drop("is_late", "watermark"), late.drop("is_late")

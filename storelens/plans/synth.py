@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import landing, synth
+from storelens.schemas import CURSOR, TRANSACTION_FILE
 from storelens.session import run_folder, use_utc
 from storelens.sources import files
 from storelens.tables import read_table
@@ -80,33 +81,38 @@ def generate_dimension_files(
     return out
 
 
-def generate_fact_files(
-    spark: SparkSession, tables_dir: str, n: int = 10_000, units: str = "minutes",
-    as_of: str = AS_OF, seed: int = SEED,
+def write_fact_batch(
+    spark: SparkSession, root: str, cursor: dict, products: DataFrame, stores: DataFrame,
+    n: int, units: str, as_of: str, seed: int,
 ) -> DataFrame:
-    """Write a new batch of sales and stock movements as NDJSON; store and return the new cursor."""
-    cursor = synth.read_cursor(_read(spark, tables_dir, "gen_cursor"))
-    sales = synth.gen_transactions(
-        spark, cursor, _read(spark, tables_dir, "products"), _read(spark, tables_dir, "stores"),
-        n, units, as_of, seed,
-    )
-    root = run_folder(spark, "fact-files")
+    """Write the next batch of sales and stock movements as NDJSON; returns the cursor after it.
+
+    The batch's folder is named by its first sale, so a batch written again after a failure
+    replaces the same rows.
+    """
+    sales = synth.gen_transactions(spark, cursor, products, stores, n, units, as_of, seed)
     batch = f"batch-{cursor['transaction_id']:012d}"  # names sort in the order of arrival
     files.write_ndjson(sales, f"{root}/transactions/{batch}")
-    written = spark.read.schema(
-        "transaction_id string, product_id string, timestamp string, quantity int, "
-        "unit_price int, store_id string"
-    ).json(f"{root}/transactions/{batch}")
+    written = spark.read.schema(TRANSACTION_FILE).json(f"{root}/transactions/{batch}")
     files.write_ndjson(landing.inventory_from_sales(written), f"{root}/inventories/{batch}")
-    kept = written.agg(
-        F.count(F.lit(1)).alias("kept"), F.max("timestamp").alias("last")
-    )
-    new_cursor = kept.select(
+    kept = written.agg(F.count(F.lit(1)).alias("kept"), F.max("timestamp").alias("last"))
+    return kept.select(
         (F.lit(cursor["transaction_id"]) + F.col("kept")).cast("long").alias("transaction_id"),
         (F.lit(cursor["inventory_id"]) + F.col("kept")).cast("long").alias("inventory_id"),
         F.coalesce(F.col("last"), F.lit(cursor["last_update"])).alias("last_update"),
     )
+
+
+def generate_fact_files(
+    spark: SparkSession, tables_dir: str, n: int = 10_000, units: str = "minutes",
+    as_of: str = AS_OF, seed: int = SEED,
+) -> DataFrame:
+    """Write a new batch of sales and stock movements as NDJSON; store and return the new cursor."""
+    cursor = synth.read_cursor(_read(spark, tables_dir, "gen_cursor"))
+    root = run_folder(spark, "fact-files")
+    new_cursor = write_fact_batch(
+        spark, root, cursor, _read(spark, tables_dir, "products"), _read(spark, tables_dir, "stores"),
+        n, units, as_of, seed,
+    )
     new_cursor.write.mode("errorifexists").json(f"{root}/cursor")
-    return spark.read.schema(
-        "transaction_id bigint, inventory_id bigint, last_update string"
-    ).json(f"{root}/cursor")
+    return spark.read.schema(CURSOR).json(f"{root}/cursor")

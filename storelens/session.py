@@ -22,7 +22,9 @@ UTC = "UTC"
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Make the session read and write times as UTC."""
+    """Make the session read and write times as UTC, and accept repeated fields in JSON."""
+    # Feeds may repeat an undeclared field; of a repeated field the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != UTC:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 

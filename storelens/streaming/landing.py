@@ -12,12 +12,16 @@ micro-batch to :func:`land_batch`, a ``foreachBatch`` writer that
 * keeps one row per ``(id, timestamp)``: the earliest-arriving copy within
   the batch, and none whose key an earlier batch already landed,
 * appends the rows partitioned by ``event_date`` (and ``batch_id``), sorted
-  by product within each day.
+  by product within each day, with the arrival unit they came in.
 
 The writer is idempotent: output, late rows and state of batch ``N`` are
 written with dynamic partition overwrite on ``batch_id=N`` and computed only
 from batches before ``N``, so a replayed batch replaces its own output. Each
 table is bound to one checkpoint; starting it with another is refused.
+
+:mod:`storelens.streaming.upkeep` merges the files of a day and brings late rows
+back. Its merged files replace batches by number, so readers switch in one step and
+a batch replayed afterwards stays replaced.
 """
 
 from __future__ import annotations
@@ -46,6 +50,8 @@ from storelens.sources import storage
 STATE = "_state"
 LATE = "_late"
 OWNER = "_checkpoint"
+MERGED = "_merged"
+MERGES = "_merges"
 
 
 @dataclass(frozen=True)
@@ -102,74 +108,128 @@ def land_batch(batch: DataFrame, batch_id: int, table: LandingTable) -> None:
         *[parse_event_time(c).alias(c) if c == "timestamp" else F.col(c) for c in cols],
         *extra,
     )
-    # The batch's per-unit maxima are small; materialize them once for the
-    # cutoffs and for the state the next batches read.
-    checkpoint_root(spark)
-    maxima = unit_maxima(rows, unit)
-    prior = _latest_state(spark, f"{table.path}/{STATE}", batch_id)
-    if prior is not None:
-        maxima = maxima.unionByName(prior.select(unit, "unit_max"))
-    # cumulative: one row per unit seen so far, so a batch reads one snapshot
-    state = maxima.groupBy(unit).agg(F.max("unit_max").alias("unit_max")).checkpoint(eager=True)
-    marks = unit_watermarks(state, unit, table.delay_seconds)
-    marked = mark_late(rows, marks, unit, materialize=False)
-    kept = dedup_by_key(
-        marked.where(~F.col("is_late")).select(*fact.landed_columns, *table.arrival),
-        fact,
-        table.arrival,
-    ).select(*fact.landed_columns)
-    # the surviving rows feed the day list, the range sample and the write,
-    # so they are computed once
-    kept = kept.withColumn("event_date", F.to_date("timestamp")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    # Decoded once for the maxima, the rows that land and the late ones.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = None
     try:
-        _write(_not_landed_before(spark, kept, table, batch_id), table.path, batch_id, True)
+        checkpoint_root(spark)
+        maxima = unit_maxima(rows, unit)
+        prior = _latest_state(spark, f"{table.path}/{STATE}", batch_id)
+        if prior is not None:
+            maxima = maxima.unionByName(prior.select(unit, "unit_max"))
+        # cumulative: one row per unit seen so far, so a batch reads one snapshot
+        state = maxima.groupBy(unit).agg(F.max("unit_max").alias("unit_max")).checkpoint(eager=True)
+        marks = unit_watermarks(state, unit, table.delay_seconds)
+        marked = mark_late(rows, marks, unit, materialize=False)
+        on_time = marked.where(~F.col("is_late")).select(*fact.landed_columns, unit, *table.arrival)
+        kept = first_copies(on_time, table).persist(StorageLevel.MEMORY_AND_DISK)
+        write_rows(not_landed(kept, table, batch_id), table, batch_id)
+        late = marked.where(F.col("is_late")).select(
+            *fact.landed_columns, unit, *table.keep_late, "watermark"
+        )
+        _write(late, f"{table.path}/{LATE}", batch_id)
+        _write(state, f"{table.path}/{STATE}", batch_id)
     finally:
-        kept.unpersist()
-    late = marked.where(F.col("is_late")).select(
-        *fact.landed_columns, *table.keep_late, "watermark"
-    )
-    _write(late, f"{table.path}/{LATE}", batch_id, False)
-    _write(state, f"{table.path}/{STATE}", batch_id, False)
-
-
-def _not_landed_before(
-    spark: SparkSession, kept: DataFrame, table: LandingTable, batch_id: int
-) -> DataFrame:
-    """Drop rows whose key an earlier batch landed; only the batch's day folders are read."""
-    days = [r[0] for r in kept.select("event_date").distinct().collect()]
-    folders = []
-    for d in days:
-        name = "__HIVE_DEFAULT_PARTITION__" if d is None else d.isoformat()
-        folder = f"{table.path}/event_date={name}"
-        if storage.exists(spark, folder):
-            folders.append(folder)
-    if not folders:
+        rows.unpersist()
+        if kept is not None:
+            kept.unpersist()
+
+
+def first_copies(rows: DataFrame, table: LandingTable) -> DataFrame:
+    """The first copy to arrive of every ``(id, timestamp)``, with its unit and day."""
+    arrival = tuple(c for c in table.arrival if c in rows.columns)
+    kept = dedup_by_key(rows, table.fact, arrival).select(*table.fact.landed_columns, table.unit)
+    return kept.withColumn("event_date", F.to_date("timestamp"))
+
+
+def not_landed(kept: DataFrame, table: LandingTable, before: int | None = None) -> DataFrame:
+    """Leave out keys that are in the table, or were there ``before`` a batch.
+
+    Only the days of ``kept`` are read, and of these only rows as late as its first one.
+    """
+    spark, idc = kept.sparkSession, table.fact.id_col
+    days = {r[0]: r[1] for r in kept.groupBy("event_date").agg(F.min("timestamp")).collect()}
+    earlier = stored_rows(spark, table, list(days))
+    if earlier is None:
         return kept
-    earlier = (
-        spark.read.option("basePath", table.path)
-        .parquet(*folders)
-        .where(F.col("batch_id") < batch_id)
-    )
-    idc = table.fact.id_col
+    if before is not None:
+        earlier = earlier.where(F.col("batch_id") < before)
+    first = min((t for t in days.values() if t is not None), default=None)
+    if first is not None:
+        earlier = earlier.where(F.col("timestamp").isNull() | (F.col("timestamp") >= F.lit(first)))
     seen = earlier.select(idc, "timestamp")
     cond = (kept[idc] == seen[idc]) & kept["timestamp"].eqNullSafe(seen["timestamp"])
     return kept.join(seen, cond, "left_anti")
 
 
-def _write(df: DataFrame, path: str, batch_id: int, by_day: bool) -> None:
-    out = df.withColumn("batch_id", F.lit(batch_id))
-    parts = ["event_date", "batch_id"] if by_day else ["batch_id"]
-    if by_day:
-        tie = [c for c in ("transaction_id", "inventory_id") if c in df.columns]
-        out = out.repartitionByRange("event_date", "product_id", *tie).sortWithinPartitions(
-            *parts, "product_id"
-        )
+def _day_folder(day) -> str:
+    return f"event_date={'__HIVE_DEFAULT_PARTITION__' if day is None else day.isoformat()}"
+
+
+def merges(spark: SparkSession, table: LandingTable) -> dict:
+    """Days whose files were merged: where to, and the first and last batch merged."""
+    newest = storage.newest(spark, f"{table.path}/{MERGES}")
+    return {} if newest is None else {r.event_date: r for r in newest.collect()}
+
+
+def stored_rows(
+    spark: SparkSession, table: LandingTable, days: list | None = None, files: bool = False
+) -> DataFrame | None:
+    """Landed rows with their unit and batch, of all days or some; None if there are none.
+
+    A merged day is read from its merged files and the batches landed since. ``files``
+    adds each row's ``file`` and ``file_bytes``.
+    """
+    schema = _stored_schema(table)
+    if days is None:
+        names = [n for n in storage.list_names(spark, table.path) if n.startswith("event_date=")]
+    else:
+        names = [n for n in map(_day_folder, days) if storage.exists(spark, f"{table.path}/{n}")]
+    if not names:
+        return None
+    added = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("file_bytes")] if files else []
+    folders = [table.path] if days is None else [f"{table.path}/{n}" for n in names]
+    rows = spark.read.schema(schema).option("basePath", table.path).parquet(*folders).select(*schema.names, *added)
+    merged = {d: m for d, m in merges(spark, table).items() if days is None or d in days}
+    if not merged:
+        return rows
+    # Conditions on partition columns, so replaced files are not opened.
+    def of_day(value: str):
+        pairs = [F.lit(x) for d, m in merged.items() for x in (str(d), m[value])]
+        return F.try_element_at(F.create_map(*pairs), F.coalesce(F.col("event_date").cast("string"), F.lit("None")))
+
+    replaced = F.col("batch_id").between(of_day("first_batch"), of_day("last_batch"))
+    base = f"{table.path}/{MERGED}"
+    folders = [f"{base}/version={m.version}/{_day_folder(d)}" for d, m in merged.items()]
+    whole = spark.read.schema(schema).option("basePath", base).parquet(*folders).select(*schema.names, *added)
+    return rows.where(~F.coalesce(replaced, F.lit(False))).unionByName(whole)
+
+
+def _stored_schema(table: LandingTable) -> T.StructType:
+    return T.StructType(
+        [*table.fact.landed_schema.fields, T.StructField(table.unit, T.StringType()), T.StructField("batch_id", T.LongType())]
+    )
+
+
+def write_rows(rows: DataFrame, table: LandingTable, batch_id: int) -> None:
+    """Write a batch's rows into their days, ordered by product; replaces the same batch."""
     (
-        out.write.mode("overwrite")
+        rows.withColumn("batch_id", F.lit(batch_id))
+        .repartitionByRange("event_date", "product_id", table.fact.id_col)
+        .sortWithinPartitions("event_date", "batch_id", "product_id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
+        .partitionBy("event_date", "batch_id")
+        .parquet(table.path)
+    )
+
+
+def _write(df: DataFrame, path: str, batch_id: int) -> None:
+    (
+        df.withColumn("batch_id", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
         .parquet(path)
     )
 
@@ -206,16 +266,17 @@ def await_all(queries, timeout_seconds: float | None = None) -> bool:
     """Wait for every query; True if all ended by themselves.
 
     After ``timeout_seconds`` the rest are stopped, and a later run continues from
-    their checkpoints. When a query fails the others are stopped too, and its error
-    is raised.
+    their checkpoints. As soon as one query fails the others are stopped too, and its
+    error is raised.
     """
     deadline = None if timeout_seconds is None else time.monotonic() + timeout_seconds
     try:
-        for q in queries:
-            if deadline is None:
-                q.awaitTermination()
-            elif not q.awaitTermination(max(0.001, deadline - time.monotonic())):
+        while running := [q for q in queries if q.isActive]:
+            raise_failure(queries)
+            if deadline is not None and time.monotonic() > deadline:
                 return False
+            running[0].awaitTermination(0.2)
+        raise_failure(queries)
         return True
     finally:
         for q in queries:
@@ -223,54 +284,44 @@ def await_all(queries, timeout_seconds: float | None = None) -> bool:
                 q.stop()
 
 
-def landed_rows(spark: SparkSession, table: LandingTable) -> DataFrame:
-    """The landed table as readers see it (without the batch column)."""
-    known = _landed_schema(table, ()).fields[:-1]
-    schema = T.StructType([f for f in known if f.name != "event_date"] + [T.StructField("event_date", T.DateType())])
-    if not any(n.startswith("event_date=") for n in storage.list_names(spark, table.path)):
-        return spark.createDataFrame([], schema).select(*table.columns)
-    return spark.read.schema(schema).parquet(table.path).select(*table.columns)
+def raise_failure(queries) -> None:
+    """Raise the error of a query that failed."""
+    for q in queries:
+        if not q.isActive and (error := q.exception()) is not None:
+            raise error
 
 
-def _landed_schema(table: LandingTable, extra: tuple[str, ...]) -> T.StructType:
-    fields = []
-    for f in table.fact.file_schema.fields:
-        dtype = T.TimestampType() if f.name == "timestamp" else f.dataType
-        fields.append(T.StructField(f.name, dtype))
-    by_name = {f.name: f for f in fields}
-    out = [by_name[c] for c in table.fact.landed_columns]
-    out += [T.StructField(c, T.StringType()) for c in extra]
-    return T.StructType(out + [T.StructField("watermark", T.TimestampType())])
+def landed_rows(spark: SparkSession, table: LandingTable) -> DataFrame:
+    """The landed table as readers see it (without the unit and batch columns)."""
+    rows = stored_rows(spark, table)
+    return spark.createDataFrame([], table.fact.landed_schema) if rows is None else rows.select(*table.columns)
 
 
 def late_rows(spark: SparkSession, table: LandingTable) -> DataFrame:
-    """Rows the watermark dropped, with the cutoff in force for their unit."""
+    """Rows the watermark dropped, with their unit and the cutoff in force for it."""
+    schema = T.StructType(
+        [
+            *table.fact.landed_schema.fields[:-1],
+            *[T.StructField(c, T.StringType()) for c in (table.unit, *table.keep_late)],
+            T.StructField("watermark", T.TimestampType()),
+        ]
+    )
     path = f"{table.path}/{LATE}"
     if not any(n.startswith("batch_id=") for n in storage.list_names(spark, path)):
-        return spark.createDataFrame([], _landed_schema(table, table.keep_late))
-    return spark.read.parquet(path).drop("batch_id")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def late_row_report(spark: SparkSession, table: LandingTable) -> DataFrame:
-    """Late rows per arrival hour folder: how many, their time span and the cutoff."""
-    late = late_rows(spark, table)
-    return (
-        late.withColumn("arrival_unit", arrival_folder("source_file"))
-        .groupBy("arrival_unit")
-        .agg(
-            F.count(F.lit(1)).alias("late_rows"),
-            F.min("timestamp").alias("earliest"),
-            F.max("timestamp").alias("latest"),
-            F.max("watermark").alias("watermark"),
-        )
+    """Late rows per arrival unit: how many, their time span and the cutoff."""
+    return late_rows(spark, table).groupBy(F.col(table.unit).alias("arrival_unit")).agg(
+        F.count(F.lit(1)).alias("late_rows"),
+        F.min("timestamp").alias("earliest"),
+        F.max("timestamp").alias("latest"),
+        F.max("watermark").alias("watermark"),
     )
 
 
-def late_row_count(spark: SparkSession, table: LandingTable) -> int:
-    """Number of rows dropped as late so far."""
-    return late_rows(spark, table).count()
-
-
 def file_arrival(stream: DataFrame, unit: str = "arrival_unit") -> DataFrame:
     """Add the arrival unit of file-borne rows: the hour folder of ``source_file``."""
     return stream.withColumn(unit, arrival_folder("source_file"))

@@ -9,9 +9,7 @@ came from), which downstream landing uses as its arrival order.
 
 from __future__ import annotations
 
-from urllib.parse import quote
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,14 +54,18 @@ def ndjson_stream(
     Adds ``source_file``, the path of each row's file from the feed's folder on, such as
     ``transactions/2024-01-31/05/sales.json`` for the folder ``.../transactions``.
     """
-    root = quote(path.split("://")[-1].removeprefix("file:").rstrip("/"))
-    below_root = F.substring_index(F.col("_metadata.file_path"), f"{root}/", -1)
     reader = spark.readStream.schema(schema).option("mode", "PERMISSIVE").option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.json(path).withColumn(
-        "source_file", F.concat(F.lit(root.rsplit("/", 1)[-1] + "/"), below_root)
-    )
+    return reader.json(path).withColumn("source_file", file_in_feed(path))
+
+
+def file_in_feed(path: str) -> Column:
+    """Path of a row's file from the folder ``path`` on, that folder's name included."""
+    root = path.split("://")[-1].removeprefix("file:").rstrip("/")
+    # Stored paths have some characters in their %xx form; a plus sign stands for itself.
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.concat(F.lit(root.rsplit("/", 1)[-1] + "/"), F.substring_index(file, f"{root}/", -1))
 
 
 def publish(
