@@ -267,6 +267,32 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark, sf0001):
     assert rows["score"].sum() > rows["base_score"].sum()
 
 
+def test_language_model_counts_like_brute_force(spark):
+    import math
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from storelens.llm import log_bilinear
+
+    rows = [(1, "The cat sat"), (2, "the CAT ran far"), (3, None), (4, ""), (5, "unheard words: the \u00c9tude"), (5, "unheard words: the \u00c9tude"), (6, "x " * 3000)]
+    docs = spark.createDataFrame([(i, t, 0.5, "n") for i, t in rows], "doc_id long, text string, score double, word string")
+    got = log_bilinear.scores(docs, F.col("doc_id").isin(1, 2, 3, 6)).orderBy("doc_id").collect()
+    words = lambda t: "".join(c.lower() if c < "\x80" else c for c in t or "").split() + ["<end>"]
+    counts = Counter(w for i, t in rows if i in (1, 2, 3, 6) for w in words(t))
+    total, kinds = sum(counts.values()), len(counts)
+    assert len(got) == len(rows)
+    for row, (_, text) in zip(got, rows):
+        known = [counts[w] for w in words(text)]
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(known), sum(n > 0 for n in known), total)
+        assert math.isclose(row.base_score, sum(math.log10((n + 0.1) / (total + 0.1 * (kinds + 1))) for n in known))
+        assert -math.inf < row.score < 0
+    assert got[4].score == got[5].score
+    assert log_bilinear.scores(docs.limit(0), F.lit(True)).count() == 0
+    untrained = log_bilinear.scores(docs, F.lit(False)).collect()
+    assert len(untrained) == len(rows) and all(r.n_known == 0 and r.score < 0 for r in untrained)
+
+
 def test_exception_phrases_may_hold_long_words():
     long = "w" * 60
     terms = (("zorgle", 1.0),)
