@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is shipped whole to every task. Dimension rows
-# are a few hundred bytes, so this keeps a broadcast well under 1 GiB.
+# Largest side, in rows and in bytes of their text, that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 # A side whose planned size (the optimizer's estimate from file sizes and
 # statistics) is at most this many bytes is broadcast without running a job.
@@ -26,7 +26,7 @@ def small_side(df: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS) -> Data
     """Mark ``df`` for broadcast when it is provably small.
 
     First the planned size is checked, which runs nothing; when the estimate
-    is missing or large, at most ``max_rows + 1`` rows are counted. A larger
+    is missing or large, at most ``max_rows + 1`` rows are measured. A larger
     side, or ``max_rows=None``, is left to a shuffle join (sort-merge, with
     adaptive execution splitting skewed partitions).
     """
@@ -35,6 +35,8 @@ def small_side(df: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS) -> Data
     estimate = planned_bytes(df)
     if estimate is not None and estimate <= BROADCAST_PLANNED_BYTES:
         return F.broadcast(df)
-    if df.limit(max_rows + 1).count() <= max_rows:
+    text_bytes = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    rows, size = df.limit(max_rows + 1).select(F.count("*"), F.coalesce(text_bytes, F.lit(0))).first()
+    if rows <= max_rows and size <= BROADCAST_MAX_BYTES:
         return F.broadcast(df)
     return df

@@ -101,19 +101,18 @@ def unit_maxima(rows: DataFrame, unit: str) -> DataFrame:
 
 
 def unit_watermarks(
-    maxima: DataFrame, unit: str, delay_seconds: int = WATERMARK_DELAY_SECONDS
+    maxima: DataFrame, unit: str, delay_seconds: int | None = WATERMARK_DELAY_SECONDS
 ) -> DataFrame:
     """Per unit, the cutoff in force: the largest time of earlier units minus the delay.
 
     ``maxima`` has one row per unit; units compare in path (text) order. The
     table grows with the number of units (hours), not with the rows, so the
-    running maximum runs over a small table.
+    running maximum runs over a small table. Without a delay there are no cutoffs.
     """
     earlier = Window.orderBy(unit).rowsBetween(Window.unboundedPreceding, -1)
     prev = F.max("unit_max").over(earlier)
-    return maxima.groupBy(unit).agg(F.max("unit_max").alias("unit_max")).select(
-        unit, F.timestamp_add("SECOND", F.lit(-delay_seconds), prev).alias("watermark")
-    )
+    cutoff = F.lit(None).cast("timestamp") if delay_seconds is None else F.timestamp_add("SECOND", F.lit(-delay_seconds), prev)
+    return maxima.groupBy(unit).agg(F.max("unit_max").alias("unit_max")).select(unit, cutoff.alias("watermark"))
 
 
 def mark_late(rows: DataFrame, marks: DataFrame, unit: str, materialize: bool = True) -> DataFrame:

@@ -6,8 +6,8 @@ within each partition; each row's position is its partition's offset (a
 running total over one count per partition, a table as small as the
 partition count) plus its index inside the partition.
 
-The sorted, tagged rows are checkpointed to the shared checkpoint folder
-first, so the per-partition counts and the indices come from the same
+The input is checkpointed to the shared checkpoint folder, because the range
+partitioner reads it twice. So are the sorted, tagged rows, so the per-partition counts and the indices come from the same
 materialized data even if a task is retried.
 """
 
@@ -34,6 +34,7 @@ def with_position(
     keyed = [*order, F.col("_tie")]
     tagged = (
         df.withColumn("_tie", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
         .repartitionByRange(n, *keyed)
         .sortWithinPartitions(*keyed)
         .withColumn("_pid", F.spark_partition_id())

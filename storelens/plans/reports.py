@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from storelens.functions import columns as C
 from storelens.operators import model, reports
 from storelens.operators.landing import landed
-from storelens.session import use_utc
+from storelens.session import checkpoint_root, use_utc
 from storelens.sources import views
 from storelens.tables import read_table
 
@@ -171,7 +171,8 @@ def period_row_count(
     spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
 ) -> DataFrame:
     """Rows of each period-filtered panel for one month; 0 tells the dashboard a period is empty."""
-    e = enriched(spark, tables_dir)
+    checkpoint_root(spark)
+    e = enriched(spark, tables_dir).checkpoint()  # joined once for all panels
     panels = {
         "quantity_change": reports.report_quantity_change(e, year, month),
         "top_categories": reports.report_top_categories(e, year, month),

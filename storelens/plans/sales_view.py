@@ -72,6 +72,22 @@ def follow_reload(spark: SparkSession, root: str, sales: DataFrame, products: Da
     return True
 
 
+def replace_sales(
+    spark: SparkSession, root: str, ids: DataFrame, sales: DataFrame, products: DataFrame, stores: DataFrame, switch: str
+) -> None:
+    """Join the sales with one of ``ids`` anew, after some of them changed or went.
+
+    ``sales`` are all landed sales after the change. Readers see it once the folder
+    ``switch`` is written.
+    """
+    ids = ids.select(F.col("transaction_id").alias("key")).distinct().checkpoint()
+    if ids.isEmpty():
+        return
+    rows, keys = _rows(sales.join(small_side(ids), F.col("transaction_id") == F.col("key"), "left_semi"), products, stores)
+    fingerprint = views.current_manifest(spark, root)["fingerprint"]
+    views.replace_changed(spark, root, rows, {"transaction_id": ids}, fingerprint, keys, switch)
+
+
 def _not_covered(fresh: DataFrame, covered: DataFrame) -> DataFrame:
     """Sales whose key the view doesn't cover yet; only the days of ``fresh`` are read."""
     days = [r[0] for r in fresh.select(F.to_date("timestamp")).distinct().collect()]

@@ -49,26 +49,45 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 # -- versions: whole copies of a small table, of which readers take the newest --------
 
+SWITCHES = "_switches"
+
+
 def version_path(path: str, version: int) -> str:
     return f"{path}/v-{version:08d}"
 
 
 def committed_version(spark: SparkSession, path: str) -> int | None:
-    """Number of the newest version under ``path`` whose write finished."""
+    """Number of the newest version under ``path`` that readers may see."""
     for name in reversed(list_names(spark, path)):
         if name.startswith("v-") and is_committed(spark, f"{path}/{name}"):
-            return int(name[2:])
+            switch = f"{path}/{SWITCHES}/{name}"
+            if not exists(spark, switch) or is_committed(spark, read_text(spark, switch) or switch):
+                return int(name[2:])
     return None
 
 
+def hide_until(spark: SparkSession, path: str, version: int, switch: str) -> None:
+    """Hide a version that is yet to be written until a Spark write to ``switch`` has finished.
+
+    Versions of several tables with the same switch so appear in one step.
+    """
+    write_text(spark, version_path(f"{path}/{SWITCHES}", version), switch)
+
+
 def next_version(spark: SparkSession, path: str) -> int:
     """A number above all in use, those of failed writes too."""
-    return 1 + max([int(n[2:]) for n in list_names(spark, path) if n.startswith("v-")], default=0)
+    names = list_names(spark, path) + list_names(spark, f"{path}/{SWITCHES}")
+    return 1 + max([int(n[2:]) for n in names if n.startswith("v-")], default=0)
+
 
+def publish(df: DataFrame, path: str, switch: str | None = None) -> int:
+    """Write ``df`` as the next version; readers see it whole or not at all.
 
-def publish(df: DataFrame, path: str) -> int:
-    """Write ``df`` as the next version; readers see it whole or not at all."""
+    With ``switch`` they see it once that folder is written, see :func:`hide_until`.
+    """
     version = next_version(df.sparkSession, path)
+    if switch is not None:
+        hide_until(df.sparkSession, path, version, switch)
     df.write.mode("errorifexists").parquet(version_path(path, version))
     return version
 

@@ -71,7 +71,12 @@ def current_manifest(spark: SparkSession, root: str) -> dict | None:
     }
 
 
-def _publish(spark: SparkSession, root: str, version: int, segments: list[str], fingerprint: str, changes: list[str], schemas: dict[str, str]):
+def _publish(
+    spark: SparkSession, root: str, version: int, segments: list[str], fingerprint: str, changes: list[str],
+    schemas: dict[str, str], switch: str | None,
+):
+    if switch is not None:
+        storage.hide_until(spark, f"{root}/{MANIFESTS}", version, switch)
     spark.createDataFrame([(version, segments, fingerprint, changes, schemas)], _MANIFEST).coalesce(1).write.mode(
         "errorifexists"
     ).json(storage.version_path(f"{root}/{MANIFESTS}", version))
@@ -103,12 +108,12 @@ def _segments(spark: SparkSession, root: str, table: str, manifest: dict) -> Dat
 
 
 def _without_replaced(spark: SparkSession, root: str, rows: DataFrame, manifest: dict) -> DataFrame:
-    """Leave out rows of dimension keys that changed after the row's segment was written."""
+    """Leave out rows of keys that changed after the row's segment was written."""
     if not manifest["changes"]:
         return rows
     changes = spark.read.parquet(*[f"{root}/{CHANGES}/{c}" for c in manifest["changes"]])
     written = F.regexp_extract("segment", r"^s(\d+)-", 1).cast("int")
-    for column in [r[0] for r in changes.select("dimension").distinct().collect()]:
+    for column in [r[0] for r in changes.select("dimension").distinct().collect() if r[0] in rows.columns]:
         latest = changes.where(F.col("dimension") == column).groupBy("key").agg(F.max("version").alias("changed"))
         latest = small_side(latest)
         rows = rows.join(latest, (F.col(column) == F.col("key")) & (written < F.col("changed")), "left_anti")
@@ -139,7 +144,7 @@ def read_view(
     return _without_replaced(spark, root, rows, m).select(*columns)
 
 
-def _write_version(spark, root, version, rows, keys, earlier, fingerprint, changes=()) -> int:
+def _write_version(spark, root, version, rows, keys, earlier, fingerprint, changes=(), switch=None) -> int:
     # A name of its own for each attempt: what a failed one left is never listed.
     segment = f"s{version}-{uuid.uuid4().hex[:12]}"
     wrote_rows = _append(rows, root, SEGMENTS, segment)
@@ -149,7 +154,7 @@ def _write_version(spark, root, version, rows, keys, earlier, fingerprint, chang
         schemas = current_manifest(spark, root)["schemas"]
     else:
         schemas = {SEGMENTS: _with_parts(rows, segment).schema.json(), KEYS: _with_parts(keys, segment).schema.json()}
-    _publish(spark, root, version, [*earlier, *mine], fingerprint, list(changes), schemas)
+    _publish(spark, root, version, [*earlier, *mine], fingerprint, list(changes), schemas, switch)
     return version
 
 
@@ -180,7 +185,7 @@ def refresh(
     m = current_manifest(spark, root)
     if m is None or m["fingerprint"] != fingerprint:
         return build(spark, root, *full_rows(), fingerprint)
-    rows, keys = new_rows(_segments(spark, root, KEYS, m))
+    rows, keys = new_rows(_without_replaced(spark, root, _segments(spark, root, KEYS, m), m))
     version = storage.next_version(spark, f"{root}/{MANIFESTS}")
     return _write_version(spark, root, version, rows, keys, m["segments"], fingerprint, m["changes"])
 
@@ -200,18 +205,21 @@ def kept_dimension(spark: SparkSession, root: str, fingerprint: str, key: str) -
 
 
 def replace_changed(
-    spark: SparkSession, root: str, rows: DataFrame, changed: dict[str, DataFrame], fingerprint: str
+    spark: SparkSession, root: str, rows: DataFrame, changed: dict[str, DataFrame], fingerprint: str,
+    keys: DataFrame | None = None, switch: str | None = None,
 ) -> int:
-    """Publish a version in which ``rows`` stand for all rows of the ``changed`` dimension keys.
+    """Publish a version in which ``rows`` stand for all rows of the ``changed`` keys.
 
-    ``changed`` maps a key column of the view to its changed values (``key``).
+    ``changed`` maps a key column of the view to its changed values (``key``). If landed
+    sales themselves changed, ``keys`` are those of the changed ids. Readers see the version
+    at once, or when the folder ``switch`` is written.
     """
     m = current_manifest(spark, root)
     version = storage.next_version(spark, f"{root}/{MANIFESTS}")
     name = f"c{version}-{uuid.uuid4().hex[:12]}"
     listed = None
-    for column, keys in changed.items():
-        part = keys.select(F.lit(column).alias("dimension"), "key", F.lit(version).alias("version"))
+    for column, values in changed.items():
+        part = values.select(F.lit(column).alias("dimension"), "key", F.lit(version).alias("version"))
         listed = part if listed is None else listed.unionByName(part)
     listed.write.parquet(f"{root}/{CHANGES}/{name}")
-    return _write_version(spark, root, version, rows, None, m["segments"], fingerprint, [*m["changes"], name])
+    return _write_version(spark, root, version, rows, keys, m["segments"], fingerprint, [*m["changes"], name], switch)

@@ -56,14 +56,14 @@ MERGES = "_merges"
 
 @dataclass(frozen=True)
 class LandingTable:
-    """Where a fact lands and how its arrival is read."""
+    """Where a fact lands and how its arrival is read; no row is late without a delay."""
 
     fact: Fact
     path: str
     checkpoint: str
     unit: str = "arrival_unit"
     arrival: tuple[str, ...] = ("source_file",)
-    delay_seconds: int = WATERMARK_DELAY_SECONDS
+    delay_seconds: int | None = WATERMARK_DELAY_SECONDS
     keep_late: tuple[str, ...] = field(default=("source_file",))
 
     @property
@@ -102,14 +102,8 @@ def land_batch(batch: DataFrame, batch_id: int, table: LandingTable) -> None:
     """Land one micro-batch; safe to call again with the same ``batch_id``."""
     spark = batch.sparkSession
     fact, unit = table.fact, table.unit
-    cols = [*fact.landed_columns, unit, *table.arrival]
-    extra = [c for c in table.keep_late if c not in cols]
-    rows = drop_null_ids(batch, fact).select(
-        *[parse_event_time(c).alias(c) if c == "timestamp" else F.col(c) for c in cols],
-        *extra,
-    )
     # Decoded once for the maxima, the rows that land and the late ones.
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = arrived_rows(batch, table).persist(StorageLevel.MEMORY_AND_DISK)
     kept = None
     try:
         checkpoint_root(spark)
@@ -135,6 +129,15 @@ def land_batch(batch: DataFrame, batch_id: int, table: LandingTable) -> None:
             kept.unpersist()
 
 
+def arrived_rows(delivered: DataFrame, table: LandingTable) -> DataFrame:
+    """Delivered rows with an id and a typed time, each with its unit and order of arrival."""
+    cols = [*table.fact.landed_columns, table.unit, *table.arrival]
+    return drop_null_ids(delivered, table.fact).select(
+        *[parse_event_time(c).alias(c) if c == "timestamp" else F.col(c) for c in cols],
+        *[c for c in table.keep_late if c not in cols],
+    )
+
+
 def first_copies(rows: DataFrame, table: LandingTable) -> DataFrame:
     """The first copy to arrive of every ``(id, timestamp)``, with its unit and day."""
     arrival = tuple(c for c in table.arrival if c in rows.columns)
@@ -162,12 +165,15 @@ def not_landed(kept: DataFrame, table: LandingTable, before: int | None = None)
     return kept.join(seen, cond, "left_anti")
 
 
-def _day_folder(day) -> str:
+def day_folder(day) -> str:
     return f"event_date={'__HIVE_DEFAULT_PARTITION__' if day is None else day.isoformat()}"
 
 
 def merges(spark: SparkSession, table: LandingTable) -> dict:
-    """Days whose files were merged: where to, and the first and last batch merged."""
+    """Days whose files were merged: where to, and the first and last batch merged.
+
+    A day that has no rows left has no ``version``.
+    """
     newest = storage.newest(spark, f"{table.path}/{MERGES}")
     return {} if newest is None else {r.event_date: r for r in newest.collect()}
 
@@ -184,7 +190,7 @@ def stored_rows(
     if days is None:
         names = [n for n in storage.list_names(spark, table.path) if n.startswith("event_date=")]
     else:
-        names = [n for n in map(_day_folder, days) if storage.exists(spark, f"{table.path}/{n}")]
+        names = [n for n in map(day_folder, days) if storage.exists(spark, f"{table.path}/{n}")]
     if not names:
         return None
     added = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("file_bytes")] if files else []
@@ -200,9 +206,12 @@ def stored_rows(
 
     replaced = F.col("batch_id").between(of_day("first_batch"), of_day("last_batch"))
     base = f"{table.path}/{MERGED}"
-    folders = [f"{base}/version={m.version}/{_day_folder(d)}" for d, m in merged.items()]
+    folders = [f"{base}/version={m.version}/{day_folder(d)}" for d, m in merged.items() if m.version is not None]
+    rows = rows.where(~F.coalesce(replaced, F.lit(False)))
+    if not folders:
+        return rows
     whole = spark.read.schema(schema).option("basePath", base).parquet(*folders).select(*schema.names, *added)
-    return rows.where(~F.coalesce(replaced, F.lit(False))).unionByName(whole)
+    return rows.unionByName(whole)
 
 
 def _stored_schema(table: LandingTable) -> T.StructType:
