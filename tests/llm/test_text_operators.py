@@ -166,6 +166,24 @@ def test_copies_and_chance_repeats_on_a_host_stay_whole(spark):
     assert got == own | {100 + i: long for i in range(4)} | {110: f"to print {long}"} | {200 + i: f"{long} {i}" for i in range(4)}
 
 
+def test_repeated_runs_match_brute_force(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    streams = [[str(w) for w in random.integers(0, 2, n)] for n in (0, 3, 8, 40, 60, 90)] + [["a"] * 20]
+    texts, n = [0, 1, 1, 2, 0, 3, 4], html_text.RUN_WORDS
+    holding = {}
+    for stream, text in zip(streams, texts):
+        for i in range(len(stream) - n + 1):
+            holding.setdefault(tuple(stream[i : i + n]), set()).add(text)
+    for least in (1, 3):
+        found = [(tuple(run), count) for run, count in html_text.repeated_runs(streams, texts, least)]
+        assert len(found) == len(dict(found))
+        assert dict(found) == {run: len(t) for run, t in holding.items() if len(t) >= least}
+    assert not [*html_text.repeated_runs([], [])] and not [*html_text.repeated_runs([["a"], []], [0, 1])]
+    monkeypatch.setattr(html_text, "BLOCK_WORDS", 40)  # a host in many blocks gives the same texts
+    test_pages_without_an_article_lose_what_their_host_repeats(spark)
+    test_copies_and_chance_repeats_on_a_host_stay_whole(spark)
+
+
 def test_nearest_matches_brute_force(spark):
     random = np.random.default_rng(1)
     x = random.standard_normal((300, 8)).round(3)
