@@ -9,7 +9,8 @@ score, and the chosen ones are written out as one conversation each::
     text<|im_end|>
 
 ``<|`` inside a role or text would read as a mark, so a backslash is put between
-the two characters, and a backslash is doubled; ``unescape`` undoes both.
+the two characters, and a backslash is doubled; ``unescape`` undoes both. A line break
+in a role is written as a backslash and an n.
 Everything is a built-in DataFrame operation.
 """
 
@@ -33,6 +34,15 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def escape_role(role: Column) -> Column:
+    return F.replace(escape(role), F.lit("\n"), F.lit("\\n"))
+
+
+def unescape_role(role: Column) -> Column:
+    # Backslashes before a line break's own one come in pairs.
+    return unescape(F.regexp_replace(role, r"(?<!\\)((?:\\\\)*)\\n", "$1\n"))
+
+
 def turns_as_tree(turns: DataFrame) -> DataFrame:
     """Messages of plain conversations, each answering the one before it.
 
@@ -73,19 +83,19 @@ def branches(nodes: DataFrame, per_tree: int = 1) -> DataFrame:
     jump = links.where("parent_id is not null")
     known = links.select(F.col("tree_id").alias("_t"), F.col("node_id").alias("_n"))
     jump = jump.join(known, same("parent_id"), "left_semi")
-    step, rounds = 1, 0
+    step = 1
     while step < deepest:
         up = jump.select(F.col("tree_id").alias("_t"), F.col("node_id").alias("_n"), F.col("parent_id").alias("_up"))
         further = paths.join(up, same("node_id")).select(
             *key, "leaf_id", F.col("_up").alias("node_id"), (F.col("depth") + step).alias("depth")
         )
-        paths = paths.unionByName(further)
+        # Stored each time, as the next round reads them more than once.
+        paths = stored(paths.unionByName(further), "branches")
         step *= 2
         if step < deepest:
-            jump = jump.join(up, same("parent_id")).select(*key, "node_id", F.col("_up").alias("parent_id"))
-        rounds += 1
-        if rounds % 4 == 0:
-            paths, jump = stored(paths, "branches"), stored(jump, "branch-steps")
+            jump = stored(
+                jump.join(up, same("parent_id")).select(*key, "node_id", F.col("_up").alias("parent_id")), "branch-steps"
+            )
     scores = nodes.select(F.col("tree_id").alias("_t"), F.col("node_id").alias("_n"), F.coalesce("score", F.lit(0.0)).alias("_score"))
     best = Window.partitionBy("tree_id").orderBy(F.desc("_mean"), "leaf_id")
     ranked = (
@@ -106,14 +116,14 @@ def format_branches(nodes: DataFrame, per_tree: int = 1) -> DataFrame:
 
     ``nodes`` needs ``tree_id, node_id, parent_id, role, text, score``; other
     columns are ignored and an empty table gives an empty result. A NULL role or
-    text is empty, and a line break in a role becomes a space. ``loss_spans``
-    lists where the assistant's texts lie: first character, from 1, and length.
+    text is empty. ``loss_spans`` lists where the assistant's texts lie: first
+    character, from 1, and length.
     """
     chosen = branches(nodes, per_tree).select(
         F.col("tree_id").alias("_t"), F.col("node_id").alias("_n"), "leaf_id", "branch_rank", "depth"
     )
-    role = F.translate(F.coalesce("role", F.lit("")), "\n", " ")
-    head = F.concat(F.lit(START), escape(role), F.lit("\n"))
+    role = F.coalesce("role", F.lit(""))
+    head = F.concat(F.lit(START), escape_role(role), F.lit("\n"))
     message = F.struct(
         (-F.col("depth")).alias("at"),
         head.alias("head"),
@@ -151,7 +161,7 @@ def read_turns(conversation: Column) -> Column:
     return F.transform(
         pieces,
         lambda p: F.struct(
-            unescape(F.regexp_extract(p, mark, 1)).alias("role"), unescape(F.regexp_extract(p, mark, 2)).alias("text")
+            unescape_role(F.regexp_extract(p, mark, 1)).alias("role"), unescape(F.regexp_extract(p, mark, 2)).alias("text")
         ),
     )
 

@@ -203,6 +203,7 @@ def test_nearest_matches_brute_force(spark):
 def test_long_threads_and_control_strings_survive_formatting(spark):
     mark = "<|im_end|>\n<|im_start|>assistant \\ <\\| ok"
     rows = [(1, t, "assistant" if t % 2 else "user", f"{t} {mark}") for t in range(40)] + [(2, None, None, None)]
+    rows += [(3, i, role, "") for i, role in enumerate(["a\n\nb", "\\n", "\\\n", "\n<|\\\\n"])]
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
     written = reply_trees.format_branches(reply_trees.turns_as_tree(turns))
     got = {
@@ -216,6 +217,7 @@ def test_long_threads_and_control_strings_survive_formatting(spark):
     assert [tuple(t) for t in got[1].turns] == [(r[2], r[3]) for r in rows[:40]]
     assert got[1].masked == "".join(r[3] for r in rows[:40] if r[2] == "assistant")
     assert [tuple(t) for t in got[2].turns] == [("", "")]
+    assert [tuple(t) for t in got[3].turns] == [(r[2], "") for r in rows[-4:]]
 
 
 def test_best_branch_of_a_tree(spark):
