@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions import columns as C
 from storelens.operators.ordering import with_position
+from storelens.session import checkpoint_root
 
 
 def _not_null(*names: str):
@@ -174,9 +175,9 @@ def daily_revenue_change(enriched: DataFrame) -> DataFrame:
 def sort_sales(enriched: DataFrame) -> DataFrame:
     """Every sale with its position by time (NULL first), then id as text."""
     order = [F.col("timestamp").asc_nulls_first(), F.col("transaction_id").asc_nulls_first()]
-    return with_position(
-        enriched.select("transaction_id", "timestamp", "location", "category"), order
-    )
+    sales = enriched.select("transaction_id", "timestamp", "location", "category")
+    checkpoint_root(sales.sparkSession)
+    return with_position(sales.checkpoint(), order)  # range partitioning reads its input twice
 
 
 def sort_categories(category_means: DataFrame) -> DataFrame:
