@@ -2,10 +2,14 @@
 
 Each page is split into blocks of text. Markup tells most of them apart: blocks in
 an article or main element are kept, menus, headers, footers, adverts, forms,
-comments and the like are dropped. What remains open is decided by what the pages of
-a host repeat: a run of words, as long as it recurs, is boilerplate if it is in at least
-``SHARE`` of the host's different texts and in no fewer than ``LEAST_TEXTS``. Covered
-words go, the runs between them stay. A text under several addresses counts once.
+comments and the like are dropped. What markup can't tell is decided by what the pages of
+a host repeat outside their articles: a run of words, as long as it recurs, is boilerplate
+if it is on the pages of at least ``SHARE`` of the host's different texts and of no fewer
+than ``LEAST_TEXTS``. On pages without an article covered words go, the runs between them
+stay. In an article a block goes if such runs cover all of it and are in ``LEAST_TEXTS``
+different articles too: a notice or advert without a mark of its own. A headline that the
+host's menus list is in one article only and stays, as does a quoted passage or a reprint
+that the host has in articles alone. A text under several addresses counts once.
 
 What recurs is found with suffix arrays: the words of a host's pages stand in a row, and
 their suffixes are put in order, so that equal runs are neighbours. A large host is dealt
@@ -13,8 +17,7 @@ into blocks of about ``BLOCK_WORDS`` words, each with an array of its own. A tex
 block only, so the counts of all blocks add up to those of the host. Suffixes are ordered
 by their first ``RUN_WORDS`` words: a longer run is on as many texts as the least common of
 the short runs in it, or fewer, so words in common short runs are exactly those in common
-runs of any length. Hosts on which markup decides every page need no array. Text inside an article is not looked at: a
-quoted passage or a reprint stays whole. So does a page whose url names no host.
+runs of any length. A page whose url names no host stays whole.
 
 Defined results: a page without main text, with empty or with NULL html gives the
 empty string. Rows with the same ``page_id`` keep a row each.
@@ -238,6 +241,16 @@ def repeated_runs(streams: list[list[str]], texts: list[int], least: int = 1) ->
         yield words[at : at + RUN_WORDS], int(n)
 
 
+def _covering_runs(blocks: list[str]) -> Iterator[tuple[int, list[str]]]:
+    """Runs that together hold every word of a block, with its place; short blocks have none."""
+    for place, block in enumerate(blocks):
+        words = block.split(" ")
+        last = len(words) - RUN_WORDS
+        if last >= 0:
+            for start in (*range(0, last, RUN_WORDS), last):
+                yield place, words[start : start + RUN_WORDS]
+
+
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         articles, words, runs, around, copies = [], [], [], [], []
@@ -245,14 +258,17 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             texts = {_KEPT: [], _DROPPED: [], _OPEN: []}
             for kind, text in page_blocks(html):
                 texts[kind].append(text)
-            article = " ".join(texts[_KEPT])
+            article = texts[_KEPT]
             open_words = [] if article else " ".join(texts[_OPEN]).split(" ") if texts[_OPEN] else []
             rest = texts[_DROPPED] + (texts[_OPEN] if article else [])
             articles.append(article or None)
             words.append(open_words)
-            runs.append([_hash(open_words[i : i + RUN_WORDS]) for i in range(len(open_words) - RUN_WORDS + 1)])
+            if article:
+                runs.append([_hash(run) for _, run in _covering_runs(article)])
+            else:
+                runs.append([_hash(open_words[i : i + RUN_WORDS]) for i in range(len(open_words) - RUN_WORDS + 1)])
             around.append(" ".join(rest).split())
-            copies.append(_hash([article or " ".join(open_words)]))
+            copies.append(_hash(article or open_words))
         columns = {"article": articles, "words": words, "runs": runs, "around": around, "copy": copies}
         yield batch[["row", "page_id", "url", "host"]].assign(**columns)
 
@@ -265,17 +281,43 @@ def _block_runs(block: pd.DataFrame) -> pd.DataFrame:
 
 
 def _common_runs(pages: DataFrame, hosts: DataFrame) -> DataFrame:
-    """``host, run, n``: runs on ``LEAST_TEXTS`` different texts of a host that has undecided pages."""
-    blocks = hosts.where("undecided").select(
-        "host", "blocks", F.when(F.col("blocks") > 1, 1).otherwise(LEAST_TEXTS).alias("least")
-    )
+    """``host, run``: runs outside articles that are on enough pages of a host to be boilerplate."""
+    blocks = hosts.select("host", "blocks", F.when(F.col("blocks") > 1, 1).otherwise(LEAST_TEXTS).alias("least"))
     texts = pages.select("host", "copy", "words", "around").join(small_side(blocks), "host").dropDuplicates(["host", "copy"])
     counts = (
         texts.withColumn("block", F.pmod("copy", "blocks"))
         .groupBy("host", "block")
         .applyInPandas(_block_runs, "host string, run long, n long")
     )
-    return counts.groupBy("host", "run").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_TEXTS)
+    total = counts.groupBy("host", "run").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_TEXTS)
+    enough = F.col("n") >= F.lit(SHARE) * F.col("host_texts")
+    return total.join(small_side(hosts.select("host", "host_texts")), "host").where(enough).select("host", "run")
+
+
+def _repeats(parsed: DataFrame, common: DataFrame) -> DataFrame:
+    """``row, found``: which runs of a page are boilerplate, for pages that have any."""
+    runs = parsed.select("host", "row", "copy", F.col("article").isNotNull().alias("whole"), F.posexplode("runs").alias("at", "run"))
+    found = stored(runs.join(small_side(common), ["host", "run"]), "page-repeats")
+    in_articles = found.where("whole").groupBy("host", "run").agg(F.count_distinct("copy").alias("articles"))
+    in_articles = small_side(in_articles.where(F.col("articles") >= LEAST_TEXTS))
+    found = found.join(in_articles, ["host", "run"], "left").where("not whole or articles is not null")
+    return stored(found.groupBy("row").agg(F.collect_list("at").alias("found")), "page-boilerplate")
+
+
+def _without_boilerplate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        texts = []
+        for article, words, found in zip(batch["article"], batch["words"], batch["found"]):
+            found = set(found)
+            if article is None:
+                gone = {i for start in found for i in range(start, start + RUN_WORDS)}
+                kept = [w for i, w in enumerate(words) if i not in gone]
+            else:
+                places = [place for place, _ in _covering_runs(article)]
+                gone = set(places) - {place for at, place in enumerate(places) if at not in found}
+                kept = [block for place, block in enumerate(article) if place not in gone]
+            texts.append(" ".join(kept))
+        yield batch[["page_id", "url"]].assign(text=texts)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -284,44 +326,26 @@ def main_text(pages: DataFrame) -> DataFrame:
     parsed = stored(
         pages.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", "html", host.alias("host")).mapInPandas(
             _parse,
-            "row long, page_id long, url string, host string, article string, words array<string>, runs array<long>, "
+            "row long, page_id long, url string, host string, article array<string>, words array<string>, runs array<long>, "
             "around array<string>, copy long",
         ),
         "page-blocks",
     )
     on_hosts = parsed.where("host != ''")
     hosts = stored(
-        on_hosts.groupBy("host").agg(
+        on_hosts.groupBy("host")
+        .agg(
             F.count_distinct("copy").alias("host_texts"),
             F.ceil(F.sum(F.size("words") + F.size("around")) / BLOCK_WORDS).alias("blocks"),
-            F.max(F.size("words") > 0).alias("undecided"),
-        ),
+        )
+        .where((F.col("host_texts") >= LEAST_TEXTS) & (F.col("blocks") > 0)),
         "page-hosts",
     )
-    undecided = parsed.where("article is null and size(words) > 0")
-    covered = (
-        undecided.select("host", "row", F.posexplode("runs").alias("at", "run"))
-        .join(_common_runs(on_hosts, hosts), ["host", "run"])
-        .groupBy("row")
-        .agg(F.collect_list("at").alias("starts"), F.collect_list("n").alias("texts"))
-    )
-
-    def unique_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = []
-            for words, starts, n, of in zip(batch["words"], batch["starts"], batch["texts"], batch["host_texts"]):
-                common_starts = () if starts is None else starts[n >= SHARE * of]
-                gone = {i for s in common_starts for i in range(s, s + RUN_WORDS)}
-                texts.append(" ".join(w for i, w in enumerate(words) if i not in gone))
-            yield batch[["page_id", "url"]].assign(text=texts)
-
-    rest = (
-        undecided.join(covered, "row", "left")
-        .join(small_side(hosts.select("host", "host_texts")), "host", "left")
-        .select("page_id", "url", "words", "starts", "texts", "host_texts")
-    )
+    repeats = small_side(_repeats(parsed, stored(_common_runs(on_hosts, hosts), "page-runs")))
+    text = F.array_join(F.coalesce("article", "words"), " ").alias("text")
+    changed = parsed.join(repeats, "row").select("page_id", "url", "article", "words", "found")
     return (
-        parsed.where("article is not null or size(words) = 0")
-        .select("page_id", "url", F.coalesce("article", F.lit("")).alias("text"))
-        .unionByName(rest.mapInPandas(unique_words, "page_id long, url string, text string"))
+        parsed.join(repeats, "row", "left_anti")
+        .select("page_id", "url", text)
+        .unionByName(changed.mapInPandas(_without_boilerplate, "page_id long, url string, text string"))
     )

@@ -166,6 +166,18 @@ def test_copies_and_chance_repeats_on_a_host_stay_whole(spark):
     assert got == own | {100 + i: long for i in range(4)} | {110: f"to print {long}"} | {200 + i: f"{long} {i}" for i in range(4)}
 
 
+def test_articles_lose_blocks_that_their_host_repeats_around_them(spark):
+    notice = "support our newsroom with a small gift so that all can go on reading"
+    quote = "it was the best of times and the worst of times"
+    headline = "a very long headline about the new bridge over the river"
+    around = f"<aside>{headline}</aside><footer>{notice}</footer>"
+    own = {i: f"story{i} of day{i} {quote}" for i in range(6)}
+    pages = [(i, f"http://h.test/{i}", f"<article><p>{text}</p><p>{quote}</p><div>{notice}</div></article>{around}") for i, text in own.items()]
+    pages += [(9, "http://h.test/9", f"<article><h1>{headline}</h1><p>{notice} he said</p></article>{around}")]
+    got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"{text} {quote}" for i, text in own.items()} | {9: f"{headline} {notice} he said"}
+
+
 def test_repeated_runs_match_brute_force(spark, monkeypatch):
     random = np.random.default_rng(5)
     streams = [[str(w) for w in random.integers(0, 2, n)] for n in (0, 3, 8, 40, 60, 90)] + [["a"] * 20]
