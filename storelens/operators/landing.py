@@ -23,6 +23,9 @@ from storelens.session import checkpoint_root
 
 WATERMARK_DELAY_SECONDS = 1
 
+# Hashes of repeated keys that every task is told of, 8 bytes each.
+MOST_REPEATED_KEYS = 8_000_000
+
 
 def drop_null_ids(df: DataFrame, fact: Fact = TRANSACTIONS) -> DataFrame:
     """Keep rows whose id is not NULL; empty ids and other NULL fields stay."""
@@ -54,6 +57,25 @@ def dedup_by_key(
     )
 
 
+def dedup_few_copies(df: DataFrame, fact: Fact = TRANSACTIONS, arrival: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of :func:`dedup_by_key`, moving only rows that may have copies.
+
+    A first pass counts 8-byte hashes of the keys. Rows whose hash occurs once stay where
+    they are. When too many keys repeat to tell every task of them, all rows are moved.
+    ``df`` is read several times, so it should be persisted. The pass runs at once.
+    """
+    checkpoint_root(df.sparkSession)
+    key = F.xxhash64(fact.id_col, "timestamp").alias("_key")
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_key").checkpoint(eager=True)
+    if repeated.count() > MOST_REPEATED_KEYS:
+        return dedup_by_key(df, fact, arrival)
+    repeated = F.broadcast(repeated)
+    keyed = df.select("*", key)
+    single = keyed.join(repeated, "_key", "left_anti").select(*df.columns)
+    copies = keyed.join(repeated, "_key", "left_semi").select(*df.columns)
+    return single.unionByName(dedup_by_key(copies, fact, arrival))
+
+
 def landed(df: DataFrame, fact: Fact = TRANSACTIONS, extra: tuple[str, ...] = ()) -> DataFrame:
     """Landed facts from raw rows treated as one batch (no row is late).
 

@@ -38,6 +38,7 @@ from storelens.functions.columns import arrival_folder, parse_event_time
 from storelens.operators.landing import (
     WATERMARK_DELAY_SECONDS,
     dedup_by_key,
+    dedup_few_copies,
     drop_null_ids,
     mark_late,
     unit_maxima,
@@ -116,7 +117,7 @@ def land_batch(batch: DataFrame, batch_id: int, table: LandingTable) -> None:
         marks = unit_watermarks(state, unit, table.delay_seconds)
         marked = mark_late(rows, marks, unit, materialize=False)
         on_time = marked.where(~F.col("is_late")).select(*fact.landed_columns, unit, *table.arrival)
-        kept = first_copies(on_time, table).persist(StorageLevel.MEMORY_AND_DISK)
+        kept = first_copies(on_time, table, dedup_few_copies).persist(StorageLevel.MEMORY_AND_DISK)
         write_rows(not_landed(kept, table, batch_id), table, batch_id)
         late = marked.where(F.col("is_late")).select(
             *fact.landed_columns, unit, *table.keep_late, "watermark"
@@ -138,10 +139,10 @@ def arrived_rows(delivered: DataFrame, table: LandingTable) -> DataFrame:
     )
 
 
-def first_copies(rows: DataFrame, table: LandingTable) -> DataFrame:
+def first_copies(rows: DataFrame, table: LandingTable, dedup=dedup_by_key) -> DataFrame:
     """The first copy to arrive of every ``(id, timestamp)``, with its unit and day."""
     arrival = tuple(c for c in table.arrival if c in rows.columns)
-    kept = dedup_by_key(rows, table.fact, arrival).select(*table.fact.landed_columns, table.unit)
+    kept = dedup(rows, table.fact, arrival).select(*table.fact.landed_columns, table.unit)
     return kept.withColumn("event_date", F.to_date("timestamp"))
 
 
