@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from storelens.functions import columns as C
 from storelens.functions import json_lines as J
 from storelens.operators.envelope import payload_problem
-from storelens.operators.joins import small_side
+from storelens.operators.joins import key_tasks, small_side
 from storelens.schemas import FACTS, INVENTORIES, TRANSACTIONS, Fact
 
 
@@ -53,7 +53,7 @@ def reused_ids(txns: DataFrame, fact: Fact = TRANSACTIONS) -> DataFrame:
     """Ids seen at two or more distinct readable times (after a counter restart)."""
     ts = C.parse_event_time("timestamp")
     rows = txns.where(F.col(fact.id_col).isNotNull()).select(fact.id_col, ts.alias("ts"))
-    rows = rows.where(F.col("ts").isNotNull()).distinct()
+    rows = rows.where(F.col("ts").isNotNull()).repartition(key_tasks(txns), fact.id_col, "ts").distinct()
     return (
         rows.groupBy(fact.id_col)
         .agg(

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pytest
 
-from storelens.operators import landing
+from storelens.operators import joins, landing, quality
 
 COLUMNS = "transaction_id string, timestamp timestamp, quantity int, source_file string"
 
@@ -23,3 +24,13 @@ def test_only_rows_with_copies_are_compared(spark, monkeypatch, most):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
     # single rows reach the result without a shuffle unless too many keys repeat
     assert ("Union" in kept._jdf.queryExecution().optimizedPlan().toString()) == (most > 0)
+
+
+def test_keys_are_dealt_out_before_they_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    rows = [(f"T{i // 2}", f"2024-01-01 00:00:{i % 2:02d}") for i in range(1000)]
+    df = spark.createDataFrame(rows, "transaction_id string, timestamp string")
+    assert joins.key_tasks(df) == 100
+    reused = quality.reused_ids(df)
+    assert "hashpartitioning(transaction_id, ts, 100)" in re.sub(r"#\d+", "", reused._jdf.queryExecution().executedPlan().toString())
+    assert reused.count() == 500 and reused.where("times = 2").count() == 500
