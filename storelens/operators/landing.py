@@ -13,11 +13,13 @@ units so the result does not depend on how a stream cuts its micro-batches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import future_cutoff, parse_event_time
-from storelens.operators.joins import small_side
+from storelens.operators.joins import key_tasks, small_side
 from storelens.schemas import TRANSACTIONS, Fact
 from storelens.session import checkpoint_root
 
@@ -57,23 +59,29 @@ def dedup_by_key(
     )
 
 
-def dedup_few_copies(df: DataFrame, fact: Fact = TRANSACTIONS, arrival: tuple[str, ...] = ()) -> DataFrame:
+def dedup_few_copies(
+    df: DataFrame, fact: Fact = TRANSACTIONS, arrival: tuple[str, ...] = (),
+    keep: Callable[[DataFrame], DataFrame] = lambda moved: moved, tasks: int | None = None,
+) -> DataFrame:
     """The rows of :func:`dedup_by_key`, moving only rows that may have copies.
 
     A first pass counts 8-byte hashes of the keys. Rows whose hash occurs once stay where
     they are. When too many keys repeat to tell every task of them, all rows are moved.
-    ``df`` is read several times, so it should be persisted. The pass runs at once.
+    ``df`` is read several times, so it should be persisted. The pass runs at once. If the
+    result is read several times too, ``keep`` can persist the part of it that was moved.
+    ``tasks`` is the number of tasks that count, by default as many as the rows ask for.
     """
     checkpoint_root(df.sparkSession)
     key = F.xxhash64(fact.id_col, "timestamp").alias("_key")
-    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_key").checkpoint(eager=True)
+    keys = df.select(key).repartition(tasks or key_tasks(df), "_key")
+    repeated = keys.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_key").checkpoint(eager=True)
     if repeated.count() > MOST_REPEATED_KEYS:
-        return dedup_by_key(df, fact, arrival)
+        return keep(dedup_by_key(df, fact, arrival))
     repeated = F.broadcast(repeated)
     keyed = df.select("*", key)
     single = keyed.join(repeated, "_key", "left_anti").select(*df.columns)
     copies = keyed.join(repeated, "_key", "left_semi").select(*df.columns)
-    return single.unionByName(dedup_by_key(copies, fact, arrival))
+    return single.unionByName(keep(dedup_by_key(copies, fact, arrival)))
 
 
 def landed(df: DataFrame, fact: Fact = TRANSACTIONS, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.functions.columns import arrival_folder, parse_event_time
+from storelens.operators.joins import key_tasks
 from storelens.operators.landing import (
     WATERMARK_DELAY_SECONDS,
     dedup_by_key,
@@ -105,7 +107,12 @@ def land_batch(batch: DataFrame, batch_id: int, table: LandingTable) -> None:
     fact, unit = table.fact, table.unit
     # Decoded once for the maxima, the rows that land and the late ones.
     rows = arrived_rows(batch, table).persist(StorageLevel.MEMORY_AND_DISK)
-    kept = None
+    moved = []
+
+    def keep(copies: DataFrame) -> DataFrame:
+        moved.append(copies.persist(StorageLevel.MEMORY_AND_DISK))
+        return moved[-1]
+
     try:
         checkpoint_root(spark)
         maxima = unit_maxima(rows, unit)
@@ -117,7 +124,8 @@ def land_batch(batch: DataFrame, batch_id: int, table: LandingTable) -> None:
         marks = unit_watermarks(state, unit, table.delay_seconds)
         marked = mark_late(rows, marks, unit, materialize=False)
         on_time = marked.where(~F.col("is_late")).select(*fact.landed_columns, unit, *table.arrival)
-        kept = first_copies(on_time, table, dedup_few_copies).persist(StorageLevel.MEMORY_AND_DISK)
+        # Rows without copies come from ``rows`` each time and need not be held twice.
+        kept = first_copies(on_time, table, partial(dedup_few_copies, keep=keep, tasks=key_tasks(rows)))
         write_rows(not_landed(kept, table, batch_id), table, batch_id)
         late = marked.where(F.col("is_late")).select(
             *fact.landed_columns, unit, *table.keep_late, "watermark"
@@ -125,9 +133,8 @@ def land_batch(batch: DataFrame, batch_id: int, table: LandingTable) -> None:
         _write(late, f"{table.path}/{LATE}", batch_id)
         _write(state, f"{table.path}/{STATE}", batch_id)
     finally:
-        rows.unpersist()
-        if kept is not None:
-            kept.unpersist()
+        for held in (rows, *moved):
+            held.unpersist()
 
 
 def arrived_rows(delivered: DataFrame, table: LandingTable) -> DataFrame:
@@ -152,6 +159,8 @@ def not_landed(kept: DataFrame, table: LandingTable, before: int | None = None)
     Only the days of ``kept`` are read, and of these only rows as late as its first one.
     """
     spark, idc = kept.sparkSession, table.fact.id_col
+    if not any(n.startswith("event_date=") for n in storage.list_names(spark, table.path)):
+        return kept
     days = {r[0]: r[1] for r in kept.groupBy("event_date").agg(F.min("timestamp")).collect()}
     earlier = stored_rows(spark, table, list(days))
     if earlier is None:

@@ -26,6 +26,15 @@ def test_only_rows_with_copies_are_compared(spark, monkeypatch, most):
     assert ("Union" in kept._jdf.queryExecution().optimizedPlan().toString()) == (most > 0)
 
 
+def test_only_moved_rows_are_kept_for_later_reads(spark):
+    noon = datetime(2024, 1, 1, 12)
+    df = spark.createDataFrame([("T1", noon, 1, "b"), ("T1", noon, 2, "a"), ("T2", noon, 3, "b")], COLUMNS)
+    moved = []
+    kept = landing.dedup_few_copies(df, arrival=("source_file",), keep=lambda rows: moved.append(rows) or rows)
+    assert [tuple(r) for r in moved[0].collect()] == [("T1", noon, 2, "a")]
+    assert kept.count() == 2
+
+
 def test_keys_are_dealt_out_before_they_are_counted(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
     rows = [(f"T{i // 2}", f"2024-01-01 00:00:{i % 2:02d}") for i in range(1000)]
