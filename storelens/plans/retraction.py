@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.operators.landing import MOST_REPEATED_KEYS
 from storelens.plans import sales_view
 from storelens.schemas import TRANSACTIONS
 from storelens.session import checkpoint_root
@@ -55,7 +56,7 @@ def retract_run(
             continue
         taken = landed.where(run).drop("batch_id").checkpoint()
         copies = arrived_rows(rows.where(~run), table)
-        copies = first_copies(copies.join(taken, _same_key(copies, taken, id_col), "left_semi"), table).checkpoint()
+        copies = first_copies(_with_key_in(copies, taken, id_col), table).checkpoint()
         gone = taken.join(copies, _same_key(taken, copies, id_col), "left_anti").select(id_col, "timestamp")
         if table.fact is TRANSACTIONS:
             gone = _with_view_rows(gone, views.read_view(spark, view, sales_view.KEY))
@@ -71,6 +72,19 @@ def retract_run(
     return spark.read.schema(_REPORT).parquet(switch)
 
 
+def _with_key_in(rows: DataFrame, keys: DataFrame, id_col: str) -> DataFrame:
+    """Rows that share their key with one of ``keys``.
+
+    Every task is told the hashes of ``keys``, unless they are too many, so that hardly any
+    other rows are moved.
+    """
+    found = rows
+    if keys.count() <= MOST_REPEATED_KEYS:
+        key = F.xxhash64(id_col, "timestamp").alias("_key")
+        found = rows.select("*", key).join(F.broadcast(keys.select(key).distinct()), "_key", "left_semi").select(*rows.columns)
+    return found.join(keys, _same_key(found, keys, id_col), "left_semi")
+
+
 def _with_view_rows(gone: DataFrame, view: DataFrame) -> DataFrame:
     """Add how many rows of the view each sale has."""
     held = view.join(gone, _same_key(view, gone, "transaction_id"), "left_semi")

@@ -19,6 +19,9 @@ from storelens.sources import views
 
 KEY = ["transaction_id", "timestamp"]
 
+# Sales that a task joins and sorts by day when the view is built.
+SALES_PER_TASK = 1_000_000
+
 
 def _used(products: DataFrame, stores: DataFrame) -> dict[str, DataFrame]:
     """The columns that the view takes from each dimension, by its key."""
@@ -38,7 +41,13 @@ def build(spark: SparkSession, root: str, sales: DataFrame, products: DataFrame,
     used = _used(products, stores)
     fingerprint = views.dimension_fingerprint(*used.values())
     views.keep_dimensions(root, fingerprint, used)
-    views.build(spark, root, *_rows(sales, products, stores), fingerprint)
+    rows, keys = _rows(sales, products, stores)
+    # Joins with small dimensions leave rows where they are, so sales move to their day before these widen them.
+    by_day = all(small_side(d) is not d for d in used.values())
+    if by_day:
+        tasks = max(spark.sparkContext.defaultParallelism, -(-sales.count() // SALES_PER_TASK))
+        rows, _ = _rows(sales.repartitionByRange(tasks, F.to_date("timestamp"), "transaction_id"), products, stores)
+    views.build(spark, root, rows, keys, fingerprint, by_day)
 
 
 def follow_reload(spark: SparkSession, root: str, sales: DataFrame, products: DataFrame, stores: DataFrame) -> bool:

@@ -86,11 +86,14 @@ def _with_parts(df: DataFrame, segment: str) -> DataFrame:
     return df.withColumn("segment", F.lit(segment)).withColumn("event_date", F.to_date("timestamp"))
 
 
-def _append(df: DataFrame, root: str, table: str, segment: str) -> bool:
-    """Append one segment of a table; True when it holds any row."""
+def _append(df: DataFrame, root: str, table: str, segment: str, by_day: bool = False) -> bool:
+    """Append one segment of a table; True when it holds any row.
+
+    Rows that lie together ``by_day`` already are written where they are.
+    """
+    rows = _with_parts(df, segment)
     (
-        _with_parts(df, segment)
-        .repartitionByRange("event_date", "transaction_id")
+        (rows if by_day else rows.hint("rebalance", "event_date"))
         .write.mode("append")
         .option("compression", "zstd")
         .partitionBy("segment", "event_date")
@@ -145,10 +148,10 @@ def read_view(
     return _without_replaced(spark, root, rows, m).select(*columns)
 
 
-def _write_version(spark, root, version, rows, keys, earlier, fingerprint, changes=(), switch=None) -> int:
+def _write_version(spark, root, version, rows, keys, earlier, fingerprint, changes=(), switch=None, by_day=False) -> int:
     # A name of its own for each attempt: what a failed one left is never listed.
     segment = f"s{version}-{uuid.uuid4().hex[:12]}"
-    wrote_rows = _append(rows, root, SEGMENTS, segment)
+    wrote_rows = _append(rows, root, SEGMENTS, segment, by_day)
     wrote_keys = keys is not None and _append(keys, root, KEYS, segment)
     mine = [segment] if (wrote_rows or wrote_keys) else []
     if keys is None:
@@ -160,15 +163,17 @@ def _write_version(spark, root, version, rows, keys, earlier, fingerprint, chang
 
 
 def build(
-    spark: SparkSession, root: str, rows: DataFrame, keys: DataFrame, fingerprint: str
+    spark: SparkSession, root: str, rows: DataFrame, keys: DataFrame, fingerprint: str, by_day: bool = False
 ) -> int:
     """Publish a full rebuild as a new version; returns the version number.
 
+    ``by_day`` tells that each partition of ``rows`` holds few days.
+
     ``keys`` are the keys of every landed row the version covers, including
     rows the view itself drops, so a refresh can tell which rows are new.
     """
     version = storage.next_version(spark, f"{root}/{MANIFESTS}")
-    return _write_version(spark, root, version, rows, keys, [], fingerprint)
+    return _write_version(spark, root, version, rows, keys, [], fingerprint, by_day=by_day)
 
 
 def refresh(

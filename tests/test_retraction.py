@@ -99,3 +99,13 @@ def test_rows_dropped_by_sparks_watermark_are_counted_by_batch(spark, tmp_path):
         )
         dedup.await_counting_dropped(spark, query, counts, 1)
         assert dedup.dropped_rows(spark, counts).agg({"dropped": "sum"}).first()[0] == (i == 2)
+
+
+@pytest.mark.parametrize("most", [retraction.MOST_REPEATED_KEYS, 0])
+def test_other_copies_are_found_without_moving_all_rows(spark, monkeypatch, most):
+    monkeypatch.setattr(retraction, "MOST_REPEATED_KEYS", most)
+    rows = spark.range(50).select(F.concat(F.lit("T"), "id").alias("transaction_id"), F.expr("if(id = 3, null, timestamp'2024-01-01')").alias("timestamp"))
+    keys = spark.createDataFrame([("T3", None), ("T4", None), ("T99", None)], "transaction_id string, timestamp timestamp")
+    found = retraction._with_key_in(rows, keys, "transaction_id")
+    assert [tuple(r) for r in found.collect()] == [("T3", None)]
+    assert ("_key" in found._jdf.queryExecution().optimizedPlan().toString()) == (most > 0)
