@@ -231,10 +231,13 @@ def _stored_schema(table: LandingTable) -> T.StructType:
 
 
 def write_rows(rows: DataFrame, table: LandingTable, batch_id: int) -> None:
-    """Write a batch's rows into their days, ordered by product; replaces the same batch."""
+    """Write a batch's rows into their days, each file ordered by product; replaces the same batch.
+
+    Spark splits large days by size, for which it needs no pass over the rows beforehand.
+    """
     (
         rows.withColumn("batch_id", F.lit(batch_id))
-        .repartitionByRange("event_date", "product_id", table.fact.id_col)
+        .hint("rebalance", "event_date")
         .sortWithinPartitions("event_date", "batch_id", "product_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
