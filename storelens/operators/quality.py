@@ -6,7 +6,7 @@ collects a group into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import columns as C
@@ -111,25 +111,29 @@ def line_problem(feed_lines: DataFrame) -> DataFrame:
     ``bad_type`` (a declared field of another JSON kind), ``missing_id``
     (id absent or null), ``bad_time`` (time absent, null or unreadable).
     """
-    parsed = feed_lines.withColumn("_v", J.parse_line("line"))
-    v, line = F.col("_v"), F.col("line")
-    reason = F.lit(None).cast("string")
-    for name, fact in reversed(list(FACTS.items())):
-        schema = fact.file_schema
-        not_json = J.is_blank(line) | ~J.is_object(v, line)
-        # any JSON integer is of the INT kind here, in range or not
-        bad_type = J.first_bad_field_kind(v, schema, int_range=False)
-        missing_id = J.field_value(v, fact.id_col, schema[fact.id_col].dataType).isNull()
-        time_text = J.field_value(v, "timestamp", schema["timestamp"].dataType)
-        bad_time = time_text.isNull() | C.parse_event_time(time_text).isNull()
-        this = (
-            F.when(not_json, F.lit("not_json"))
-            .when(bad_type, F.lit("bad_type"))
-            .when(missing_id, F.lit("missing_id"))
-            .when(bad_time, F.lit("bad_time"))
-        )
-        reason = F.when(F.col("feed") == name, this).otherwise(reason)
-    return parsed.withColumn("reason", reason).drop("_v")
+    line = F.col("line")
+
+    def problem(v: Column) -> Column:
+        reason = F.lit(None).cast("string")
+        for name, fact in reversed(list(FACTS.items())):
+            schema = fact.file_schema
+            not_json = J.is_blank(line) | ~J.is_object(v, line)
+            # any JSON integer is of the INT kind here, in range or not
+            bad_type = J.first_bad_field_kind(v, schema, int_range=False)
+            missing_id = J.field_value(v, fact.id_col, schema[fact.id_col].dataType).isNull()
+            time_text = J.field_value(v, "timestamp", schema["timestamp"].dataType)
+            bad_time = time_text.isNull() | C.parse_event_time(time_text).isNull()
+            this = (
+                F.when(not_json, F.lit("not_json"))
+                .when(bad_type, F.lit("bad_type"))
+                .when(missing_id, F.lit("missing_id"))
+                .when(bad_time, F.lit("bad_time"))
+            )
+            reason = F.when(F.col("feed") == name, this).otherwise(reason)
+        return reason
+
+    # Bound in a function: a filter on the reason would else parse the line anew for every check.
+    return feed_lines.withColumn("reason", F.get(F.transform(F.array(J.parse_line("line")), problem), F.lit(0)))
 
 
 def split_bad_lines(feed_lines: DataFrame) -> tuple[DataFrame, DataFrame]:

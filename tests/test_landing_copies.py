@@ -8,6 +8,8 @@ from datetime import datetime
 import pytest
 
 from storelens.operators import joins, landing, quality
+from storelens.schemas import TRANSACTIONS
+from storelens.streaming.landing import LandingTable, stored_rows, write_rows
 
 COLUMNS = "transaction_id string, timestamp timestamp, quantity int, source_file string"
 
@@ -43,3 +45,35 @@ def test_keys_are_dealt_out_before_they_are_counted(spark, monkeypatch):
     reused = quality.reused_ids(df)
     assert "hashpartitioning(transaction_id, ts, 100)" in re.sub(r"#\d+", "", reused._jdf.queryExecution().executedPlan().toString())
     assert reused.count() == 500 and reused.where("times = 2").count() == 500
+
+
+def test_rows_are_computed_once_to_be_written(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    rows = spark.range(1000).selectExpr(
+        "concat('T', id) transaction_id", "concat('P', id % 7) product_id", "timestamp'2024-01-01' + make_dt_interval(id % 5) timestamp",
+        "1 quantity", "1 unit_price", "'W1' store_id", "'x' arrival_unit",
+    )
+    rows = rows.mapInPandas(counted, rows.schema).selectExpr("*", "to_date(timestamp) event_date")
+    table = LandingTable(TRANSACTIONS, str(tmp_path / "sales"), "checkpoint")
+    write_rows(rows, table, 0)
+    assert read.value == 1000
+    landed = stored_rows(spark, table, files=True).collect()
+    assert len(landed) == 1000 and len({r.file for r in landed}) == 5
+    for file in {r.file for r in landed}:
+        products = [r.product_id for r in landed if r.file == file]
+        assert products == sorted(products)
+
+
+def test_a_line_is_parsed_once_to_be_set_aside(spark):
+    lines = spark.createDataFrame([("transactions", "{}"), ("transactions", "{"), ("inventories", '{"inventory_id": 1}')], "feed string, line string")
+    bad = quality.line_problem(lines).where("reason is not null")
+    assert [r.reason for r in bad.collect()] == ["missing_id", "not_json", "bad_type"]
+    # the reason is worked out in the filter and again for the rows that pass, each time from one parsed line
+    plan = bad._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < len(re.findall("parse_?json", plan, re.IGNORECASE)) <= 6
