@@ -65,14 +65,14 @@ def dedup_few_copies(
 ) -> DataFrame:
     """The rows of :func:`dedup_by_key`, moving only rows that may have copies.
 
-    A first pass counts 8-byte hashes of the keys. Rows whose hash occurs once stay where
-    they are. When too many keys repeat to tell every task of them, all rows are moved.
+    A first pass counts 5-byte hashes of the keys. Rows whose hash occurs once stay where
+    they are; the few that share one by chance are moved and compared by their keys. When too many keys repeat to tell every task of them, all rows are moved.
     ``df`` is read several times, so it should be persisted. The pass runs at once. If the
     result is read several times too, ``keep`` can persist the part of it that was moved.
     ``tasks`` is the number of tasks that count, by default as many as the rows ask for.
     """
     checkpoint_root(df.sparkSession)
-    key = F.xxhash64(fact.id_col, "timestamp").alias("_key")
+    key = F.shiftrightunsigned(F.xxhash64(fact.id_col, "timestamp"), 24).alias("_key")
     keys = df.select(key).repartition(tasks or key_tasks(df), "_key")
     repeated = keys.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_key").checkpoint(eager=True)
     if repeated.count() > MOST_REPEATED_KEYS:
