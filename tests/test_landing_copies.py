@@ -47,6 +47,10 @@ def test_keys_are_dealt_out_before_they_are_counted(spark, monkeypatch):
     assert reused.count() == 500 and reused.where("times = 2").count() == 500
 
 
+def test_no_task_counts_more_than_a_million_keys(spark):
+    assert joins.key_tasks(spark.range(40_000_000)) == 40
+
+
 def test_rows_are_computed_once_to_be_written(spark, tmp_path):
     read = spark.sparkContext.accumulator(0)
 
