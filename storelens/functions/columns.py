@@ -30,7 +30,10 @@ def col(c: str | Column) -> Column:
 
 def parse_event_time(c: str | Column) -> Column:
     """Event-time text ``yyyy-MM-dd HH:mm:ss`` (UTC) to TIMESTAMP; other text NULL."""
-    return F.try_to_timestamp(col(c), F.lit(EVENT_TIME_FORMAT))
+    # A cast reads text of the usual form faster than the format does, with the same result.
+    text = col(c).cast("string")
+    usual = text.rlike(r"^[1-9][0-9]{3}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    return F.when(usual, text.try_cast("timestamp")).otherwise(F.try_to_timestamp(col(c), F.lit(EVENT_TIME_FORMAT)))
 
 
 def format_event_time(c: str | Column) -> Column:
@@ -191,6 +194,8 @@ def json_row(columns: list[str]) -> Column:
 
 def arrival_folder(source_file: str | Column) -> Column:
     """The folder a file arrived in: feed, day and hour, or fewer if it lies less deep."""
-    parts = F.split(col(source_file), "/")
-    depth = F.greatest(F.lit(1), F.least(F.lit(3), F.size(parts) - 1))
-    return F.array_join(F.slice(parts, F.lit(1), depth), "/")
+    path = col(source_file)
+    hour = F.substring_index(path, "/", 3)
+    parts = F.split(path, "/")
+    depth = F.greatest(F.lit(1), F.size(parts) - 1)
+    return F.when(hour != path, hour).otherwise(F.array_join(F.slice(parts, F.lit(1), depth), "/"))

@@ -126,7 +126,7 @@ def land_batch(batch: DataFrame, batch_id: int, table: LandingTable) -> None:
         on_time = marked.where(~F.col("is_late")).select(*fact.landed_columns, unit, *table.arrival)
         # Rows without copies come from ``rows`` each time and need not be held twice.
         kept = first_copies(on_time, table, partial(dedup_few_copies, keep=keep, tasks=key_tasks(rows)))
-        write_rows(not_landed(kept, table, batch_id), table, batch_id)
+        write_rows(not_landed(kept, table, batch_id, times=on_time.select("timestamp")), table, batch_id)
         late = marked.where(F.col("is_late")).select(
             *fact.landed_columns, unit, *table.keep_late, "watermark"
         )
@@ -153,15 +153,19 @@ def first_copies(rows: DataFrame, table: LandingTable, dedup=dedup_by_key) -> Da
     return kept.withColumn("event_date", F.to_date("timestamp"))
 
 
-def not_landed(kept: DataFrame, table: LandingTable, before: int | None = None) -> DataFrame:
+def not_landed(
+    kept: DataFrame, table: LandingTable, before: int | None = None, times: DataFrame | None = None
+) -> DataFrame:
     """Leave out keys that are in the table, or were there ``before`` a batch.
 
     Only the days of ``kept`` are read, and of these only rows as late as its first one.
+    ``times`` can give the event times of ``kept``, repeated or not, where they cost less to compute.
     """
     spark, idc = kept.sparkSession, table.fact.id_col
     if not any(n.startswith("event_date=") for n in storage.list_names(spark, table.path)):
         return kept
-    days = {r[0]: r[1] for r in kept.groupBy("event_date").agg(F.min("timestamp")).collect()}
+    times = kept if times is None else times
+    days = {r[0]: r[1] for r in times.groupBy(F.to_date("timestamp")).agg(F.min("timestamp")).collect()}
     earlier = stored_rows(spark, table, list(days))
     if earlier is None:
         return kept

@@ -9,7 +9,7 @@ import pytest
 
 from storelens.operators import joins, landing, quality
 from storelens.schemas import TRANSACTIONS
-from storelens.streaming.landing import LandingTable, stored_rows, write_rows
+from storelens.streaming.landing import LandingTable, not_landed, stored_rows, write_rows
 
 COLUMNS = "transaction_id string, timestamp timestamp, quantity int, source_file string"
 
@@ -51,6 +51,26 @@ def test_no_task_counts_more_than_a_million_keys(spark):
     assert joins.key_tasks(spark.range(40_000_000)) == 40
 
 
+def test_earlier_days_are_found_without_comparing_copies(spark, tmp_path):
+    table = LandingTable(TRANSACTIONS, str(tmp_path / "sales"), "checkpoint")
+    compared = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            compared.add(len(part))
+            yield part
+
+    rows = spark.range(20).selectExpr(
+        "concat('T', id) transaction_id", "concat('P', id) product_id", "timestamp'2024-01-01' + make_dt_interval(id % 5) timestamp",
+        "1 quantity", "1 unit_price", "'W1' store_id", "'x' arrival_unit", "to_date(timestamp) event_date",
+    )
+    write_rows(rows.where("product_id < 'P15'"), table, 0)
+    kept = rows.mapInPandas(counted, rows.schema)
+    new = not_landed(kept, table, 1, times=rows.union(rows).select("timestamp"))
+    assert compared.value == 0
+    assert {r.product_id for r in new.collect()} == {r.product_id for r in rows.where("product_id >= 'P15'").collect()}
+
+
 def test_rows_are_computed_once_to_be_written(spark, tmp_path):
     read = spark.sparkContext.accumulator(0)
 
